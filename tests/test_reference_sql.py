@@ -1,0 +1,59 @@
+"""The DataFrame queries return what their reference SQL states (DuckDB over the same tables)."""
+
+import decimal
+import math
+import os
+
+import duckdb
+import pytest
+
+from tillroll.plans import lake, relational, vitals, warehouse_reports
+
+CASES = [
+    (relational.rep_customers, relational.REP_CUSTOMERS_SQL),
+    (relational.never_ordered, relational.NEVER_ORDERED_SQL),
+    (relational.insert_anomalies, relational.REPS_WITHOUT_ORDERS_SQL),
+    (relational.rep_address_dependency, relational.REP_ADDRESS_DEPENDENCY_SQL),
+    (relational.order_key_violations, relational.ORDER_KEY_VIOLATIONS_SQL),
+    (lake.orders_unknown_customers, lake.ORDERS_UNKNOWN_CUSTOMERS_SQL),
+    (lake.orders_per_customer, lake.ORDERS_PER_CUSTOMER_SQL),
+    (lake.top_customers, lake.TOP_CUSTOMERS_SQL),
+    (lake.top_customers_with_ties, lake.TOP_CUSTOMERS_WITH_TIES_SQL),
+    (warehouse_reports.feed_condition_violations, warehouse_reports.FEED_CONDITION_VIOLATIONS_SQL),
+    (warehouse_reports.profile_missing_city, warehouse_reports.MISSING_CITY_PROFILE_SQL),
+    (warehouse_reports.impute_store_city, warehouse_reports.STORE_CITY_MAP_SQL),
+    (warehouse_reports.store_city_conflicts, warehouse_reports.STORE_CITY_CONFLICTS_SQL),
+    (vitals.time_range_scan, vitals.READINGS_TIME_RANGE_SQL),
+    (vitals.downsample_readings, vitals.HOURLY_READINGS_SQL),
+    (vitals.nightly_summary_extract, vitals.DAILY_WARD_SUMMARY_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(values):
+    return sorted((tuple(_norm(x) for x in r) for r in values), key=repr)
+
+
+def _duck(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+    base = os.path.join(data_root, folder)
+    assert _rows(query(spark, base).collect()) == _rows(_duck(base, sql))

@@ -65,7 +65,7 @@ def valid_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> Da
 def cross_format_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per valid line with customer, order and product fields, by date and customer name."""
     v = valid_lines(customers, orders, lines)
-    return (v.select("line_item_id", "customer_name", F.col("order_date").cast("date").alias("order_date"),
+    return (v.select("line_item_id", "customer_name", F.try_to_date(F.col("order_date")).alias("order_date"),
                      "product_name", "quantity", "category", "city", "order_id", "unit_price", "total_price", "status")
             .orderBy(F.asc_nulls_first("order_date"), "customer_name", "line_item_id"))
 
@@ -210,3 +210,45 @@ def insert_validated_lines(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "line_items")
     return insert_line_items(spark, read_table(spark, base, "lake_order_lines"), read_table(spark, base, "lake_orders"),
                              os.path.join(root, "line_items"), os.path.join(root, "refused"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# customer reports; the tests compare the DataFrame results with them.
+
+ORDERS_PER_CUSTOMER_SQL = """
+SELECT c.customer_id, c.name, c.city, CAST(count(o.order_id) AS BIGINT) AS total_orders
+FROM lake_customers c LEFT JOIN lake_orders o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.name, c.city
+ORDER BY total_orders DESC, c.name, c.customer_id
+"""
+
+_CUSTOMER_VALUES_SQL = """
+SELECT c.customer_id, c.name, c.city, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(o.total_amount) AS BIGINT) AS total_order_value,
+       CAST(sign(sum(o.total_amount)) * ((200 * abs(sum(o.total_amount)) + count(*)) // (2 * count(*)))
+            AS DECIMAL(30, 0)) / 100 AS avg_order_value
+FROM lake_customers c JOIN lake_orders o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id, c.name, c.city
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT customer_id, name, city, order_count, total_order_value, CAST(avg_order_value AS DECIMAL(30, 2)) AS avg_order_value
+FROM ({_CUSTOMER_VALUES_SQL}) ORDER BY total_order_value DESC, customer_id LIMIT 3
+"""
+
+TOP_CUSTOMERS_WITH_TIES_SQL = f"""
+SELECT * FROM (
+  SELECT customer_id, name, city, order_count, total_order_value,
+         CAST(avg_order_value AS DECIMAL(30, 2)) AS avg_order_value,
+         CAST(dense_rank() OVER (ORDER BY total_order_value DESC) AS INTEGER) AS value_rank
+  FROM ({_CUSTOMER_VALUES_SQL}))
+WHERE value_rank <= 3 ORDER BY value_rank, customer_id
+"""
+
+ORDERS_UNKNOWN_CUSTOMERS_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_rows
+FROM lake_orders o
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM lake_customers c WHERE c.customer_id = o.customer_id)
+GROUP BY customer_id
+"""

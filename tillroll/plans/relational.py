@@ -144,3 +144,50 @@ def customer_email_violations(spark: SparkSession, base: str) -> DataFrame:
     """Unique-key check of ``customer_email`` in the resolved customers relation."""
     customers = resolve_customers(_flat(spark, base))
     return C.unique_violations(customers, ["customer_email"]).select("customer_email", F.col("n_rows").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# some of these reports return; the tests compare the DataFrame results with them.
+
+VALID_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flat_orders)
+SELECT order_id, any_value(customer_id) AS customer_id, any_value(product_id) AS product_id,
+       any_value(sales_rep_id) AS sales_rep_id
+FROM d GROUP BY order_id
+HAVING count(*) = 1 AND bool_and(quantity > 0) AND bool_and(unit_price > 0)
+"""
+
+REP_CUSTOMERS_SQL = f"""
+WITH v AS ({VALID_ORDERS_SQL})
+SELECT r.sales_rep_id, r.sales_rep_name, r.sales_rep_email,
+       CAST(count(DISTINCT v.customer_id) AS BIGINT) AS unique_customers_handled
+FROM rep_roster r LEFT JOIN v ON v.sales_rep_id = r.sales_rep_id
+GROUP BY r.sales_rep_id, r.sales_rep_name, r.sales_rep_email
+ORDER BY unique_customers_handled DESC, sales_rep_name, sales_rep_id
+"""
+
+NEVER_ORDERED_SQL = f"""
+WITH v AS ({VALID_ORDERS_SQL})
+SELECT c.product_id, c.product_name, c.category, c.unit_price
+FROM product_catalog c
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.product_id = c.product_id)
+ORDER BY c.product_id
+"""
+
+REPS_WITHOUT_ORDERS_SQL = """
+SELECT r.sales_rep_id, r.sales_rep_name
+FROM rep_roster r
+WHERE NOT EXISTS (SELECT 1 FROM flat_orders f WHERE f.sales_rep_id = r.sales_rep_id)
+ORDER BY r.sales_rep_id
+"""
+
+REP_ADDRESS_DEPENDENCY_SQL = """
+SELECT sales_rep_id, CAST(count(DISTINCT office_address) AS BIGINT) AS distinct_values,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM flat_orders GROUP BY sales_rep_id HAVING count(DISTINCT office_address) > 1
+"""
+
+ORDER_KEY_VIOLATIONS_SQL = """
+SELECT order_id, CAST(count(*) AS BIGINT) AS n_rows
+FROM flat_orders GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1
+"""

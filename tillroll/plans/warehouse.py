@@ -285,3 +285,93 @@ def load_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
               for name in ("dim_date", "dim_store", "dim_product", "dim_customer")}
     tables["fact_sales"] = spark.read.parquet(os.path.join(out, "fact_sales")).select(*FACT_COLUMNS)
     return tables
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _loaded_dates(spark: SparkSession, log_path: str) -> set:
+    """Dates recorded as loaded (one small row per loaded day)."""
+    if not _path_exists(spark, log_path):
+        return set()
+    return {r[0] for r in spark.read.parquet(log_path).select("date_key").distinct().collect()}
+
+
+def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, max_dates: int | None = None) -> int:
+    """Load accepted sales one sale date at a time into ``fact_by_date`` (one partition per date).
+
+    Dates are loaded in ascending order.  Each date's rows are written with dynamic
+    partition overwrite, so rerunning a date replaces only that date, and the date
+    is recorded in ``loaded_dates`` after its partition is complete.  A restarted
+    run continues at the first date not yet recorded.  The accepted rows are staged
+    once to reliable storage, so no write overwrites what it reads.  ``max_dates``
+    stops after that many dates (to run in slices).  Returns the dates loaded.
+
+    Keys in this table are business keys (store name, product name, customer id),
+    so a nightly date never renumbers earlier facts.
+    """
+    raw = spark.read.schema(RETAIL_TXNS).parquet(raw_path)
+    staged = sale_measures(accepted_rows(raw)).checkpoint(eager=True)
+    fact_path = os.path.join(output_path, "fact_by_date")
+    log_path = os.path.join(output_path, "loaded_dates")
+    done = _loaded_dates(spark, log_path)
+    # The list of distinct sale dates is one small row per calendar day.
+    pending = sorted(r[0] for r in staged.select("date_key").distinct().collect() if r[0] not in done)
+    if max_dates is not None:
+        pending = pending[:max_dates]
+    for key in pending:
+        (staged.where(F.col("date_key") == F.lit(key)).drop("sale_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(fact_path))
+        spark.createDataFrame([(key,)], "date_key int").write.mode("append").parquet(log_path)
+    return len(pending)
+
+
+INCREMENTAL_COLUMNS = ["transaction_id", "date_key", "store_name", "product_name", "customer_id", "units_sold",
+                       "unit_price_at_sale", "total_sale_amount", "discount_amount", "net_sale_amount"]
+
+
+def daily_fact_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load ``base``'s feed date by date (restarting once midway) and return the final fact rows."""
+    out = work_dir(spark, "daily_facts")
+    raw_path = os.path.join(base, "retail_txns.parquet")
+    daily_fact_load_job(spark, raw_path, out, max_dates=5)
+    daily_fact_load_job(spark, raw_path, out)
+    return spark.read.parquet(os.path.join(out, "fact_by_date")).select(*INCREMENTAL_COLUMNS)
+
+
+# ---------------------------------------------------------------- dimension upsert
+
+def upsert_dimension(existing: DataFrame, staged: DataFrame, key: str, surrogate: str, attrs: list[str],
+                     order_by: list[str]) -> DataFrame:
+    """Merge staged rows into a dimension on business ``key``.
+
+    Existing rows keep their surrogate key and take the staged attributes; new rows
+    get keys after the largest existing key in ``order_by`` order.  Rows are never
+    deleted.
+    """
+    from tillroll.operators.keys import continue_keys
+    incoming = staged.select(key, *[F.col(a).alias(f"_s_{a}") for a in attrs], F.lit(True).alias("_staged"))
+    current = existing.join(incoming, key, "left").select(
+        key, surrogate, *[F.when(F.col("_staged"), F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs])
+    fresh = staged.join(existing.select(key), key, "left_anti")
+    added = continue_keys(fresh, existing, surrogate, order_by)
+    return current.unionByName(added.select(key, surrogate, *attrs))
+
+
+def store_upsert_job(spark: SparkSession, existing_path: str, staged: DataFrame, new_snapshot_path: str) -> DataFrame:
+    """Merge staged store attributes into the store dimension at ``existing_path``.
+
+    The merged dimension is written as a new snapshot; the existing snapshot is
+    untouched, so readers see either the old or the complete new dimension.
+    """
+    existing = spark.read.parquet(existing_path)
+    merged = upsert_dimension(existing.drop("store_id"), staged, "store_name", "store_key",
+                              ["city", "state", "region"], ["store_name"])
+    merged = merged.select("store_key", F.format_string("STR%03d", "store_key").alias("store_id"), "store_name",
+                           "city", "state", "region")
+    merged.write.mode("overwrite").parquet(new_snapshot_path)
+    return spark.read.parquet(new_snapshot_path)

@@ -251,3 +251,36 @@ def store_region_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = _store_totals(spark, base)
     return (t.select("region", "store_name", "city", F.col("total_revenue").alias("store_revenue"))
             .orderBy(F.asc_nulls_last("region"), F.desc("store_revenue"), "store_name"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for some of
+# the feed checks and profiles; the tests compare the DataFrame results with them.
+
+FEED_CONDITION_VIOLATIONS_SQL = """
+SELECT transaction_id, units_sold, unit_price
+FROM retail_txns WHERE NOT coalesce(units_sold > 0 AND unit_price > 0, true)
+"""
+
+MISSING_CITY_PROFILE_SQL = """
+SELECT store_name, CAST(blank_rows AS BIGINT) AS blank_rows, CAST(total_rows AS BIGINT) AS total_rows,
+       ((2 * blank_rows * 10000 + total_rows) // (2 * total_rows)) / 10000.0 AS blank_share
+FROM (SELECT store_name,
+             count(*) FILTER (WHERE store_city IS NULL OR regexp_matches(store_city, '^\\s*$')) AS blank_rows,
+             count(*) AS total_rows
+      FROM retail_txns GROUP BY store_name)
+"""
+
+STORE_CITY_MAP_SQL = """
+SELECT store_name, CAST(count(DISTINCT city) AS BIGINT) AS known_cities,
+       CASE WHEN count(DISTINCT city) = 1 THEN min(city) END AS city
+FROM (SELECT store_name, nullif(trim(store_city), '') AS city FROM retail_txns)
+GROUP BY store_name
+"""
+
+STORE_CITY_CONFLICTS_SQL = """
+WITH p AS (SELECT store_name, trim(store_city) AS city, count(*) AS n_rows
+           FROM retail_txns WHERE store_city IS NOT NULL AND trim(store_city) <> ''
+           GROUP BY 1, 2)
+SELECT store_name, city, CAST(n_rows AS BIGINT) AS n_rows FROM p
+WHERE store_name IN (SELECT store_name FROM p GROUP BY store_name HAVING count(*) > 1)
+"""
