@@ -301,18 +301,20 @@ def _loaded_dates(spark: SparkSession, log_path: str) -> set:
     return {r[0] for r in spark.read.parquet(log_path).select("date_key").distinct().collect()}
 
 
-def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, max_dates: int | None = None) -> int:
-    """Load accepted sales one sale date at a time into ``fact_by_date`` (one partition per date).
-
-    Dates are loaded in ascending order.  Each date's rows are written with dynamic
-    partition overwrite, so rerunning a date replaces only that date, and the date
-    is recorded in ``loaded_dates`` after its partition is complete.  A restarted
-    run continues at the first date not yet recorded.  The accepted rows are staged
-    once to reliable storage, so no write overwrites what it reads.  ``max_dates``
-    stops after that many dates (to run in slices).  Returns the dates loaded.
+def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, max_dates: int | None = None,
+                        dates_per_write: int = 31) -> int:
+    """Load accepted sales by sale date, in ascending date order, into ``fact_by_date``.
+
+    Each sale date is its own partition.  Pending dates are written in ascending
+    groups of at most ``dates_per_write`` with dynamic partition overwrite, so
+    rerunning a date replaces only that date; a group's dates are recorded in
+    ``loaded_dates`` after its write completes, and a restarted run continues at the
+    first date not yet recorded.  The accepted rows are staged once to reliable
+    storage, so no write overwrites what it reads.  ``max_dates`` stops after that
+    many dates (a nightly run passes 1).  Returns the number of dates loaded.
 
     Keys in this table are business keys (store name, product name, customer id),
-    so a nightly date never renumbers earlier facts.
+    so loading a new date never renumbers earlier facts.
     """
     raw = spark.read.schema(RETAIL_TXNS).parquet(raw_path)
     staged = sale_measures(accepted_rows(raw)).checkpoint(eager=True)
@@ -323,10 +325,12 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
     pending = sorted(r[0] for r in staged.select("date_key").distinct().collect() if r[0] not in done)
     if max_dates is not None:
         pending = pending[:max_dates]
-    for key in pending:
-        (staged.where(F.col("date_key") == F.lit(key)).drop("sale_date")
+    for i in range(0, len(pending), dates_per_write):
+        group = pending[i:i + dates_per_write]
+        (staged.where(F.col("date_key").isin(group)).drop("sale_date")
+         .repartition("date_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(fact_path))
-        spark.createDataFrame([(key,)], "date_key int").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(k,) for k in group], "date_key int").write.mode("append").parquet(log_path)
     return len(pending)
 
 
