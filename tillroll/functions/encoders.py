@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,9 @@ def hashed_bag_of_words(texts: pd.Series, dim: int = 384) -> list:
 
 def embed(text: Column, encoder: Callable[[pd.Series], list] | None = None, dim: int = 384) -> Column:
     """Vector of each text (array<float>) from ``encoder`` (default: hashed bag of words)."""
+    from tillroll.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
     enc = encoder or (lambda s: hashed_bag_of_words(s, dim))
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
