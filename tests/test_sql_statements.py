@@ -1,4 +1,4 @@
-"""The DataFrame queries return what their reference SQL states (DuckDB over the same tables)."""
+"""The DataFrame queries return what their SQL statements state (DuckDB over the same tables)."""
 
 import decimal
 import math
@@ -54,6 +54,6 @@ def _duck(folder, sql):
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_sql_statement(spark, data_root, folder, query, sql):
     base = os.path.join(data_root, folder)
     assert _rows(query(spark, base).collect()) == _rows(_duck(base, sql))

@@ -90,3 +90,18 @@ def functional_dependency_violations(df: DataFrame, lhs: str, rhs: str) -> DataF
         .agg(F.count_distinct(F.col(rhs)).alias("distinct_values"), F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("distinct_values") > 1)
     )
+
+
+def count_violations(checks: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several violation frames, computed in one Spark job.
+
+    The per-check counts are stacked into one small result, so independent checks
+    run as parallel stages of a single job instead of one job each.
+    """
+    if not checks:
+        return {}
+    parts = [df.agg(F.lit(name).alias("check"), F.count(F.lit(1)).alias("n")) for name, df in checks.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return {r["check"]: int(r["n"]) for r in stacked.collect()}

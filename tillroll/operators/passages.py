@@ -22,12 +22,18 @@ def chunk(df: DataFrame, id_col: str, text_col: str, size: int = 250, overlap: i
     words = whitespace_words(F.col(text_col))
     n = F.size("_w")
     last = F.greatest(F.lit(0), F.floor((n - overlap - 1) / step).cast("int"))
+
+    def passage(i):
+        start = i * step
+        return F.struct(i.alias("chunk_no"), start.alias("start_word"),
+                        F.least(F.lit(size), n - start).alias("n_words"),
+                        F.array_join(F.slice("_w", start + 1, size), " ").alias("text"))
+
+    # Each document's passages are built in one expression over its word array and
+    # then unnested, so the word array is not copied into every passage row.
     with_words = df.select(F.col(id_col), words.alias("_w")).where(F.col("_w").isNotNull() & (F.size("_w") > 0))
-    starts = with_words.select(id_col, "_w", F.posexplode(F.sequence(F.lit(0), last)).alias("chunk_no", "_i"))
-    start = F.col("chunk_no") * step
-    piece = F.slice("_w", start + 1, size)
-    return starts.select(id_col, F.col("chunk_no").cast("int"), start.cast("int").alias("start_word"),
-                         F.size(piece).cast("int").alias("n_words"), F.array_join(piece, " ").alias("text"))
+    return with_words.select(id_col, F.inline(F.transform(F.sequence(F.lit(0), last), passage))).select(
+        id_col, F.col("chunk_no").cast("int"), F.col("start_word").cast("int"), F.col("n_words").cast("int"), "text")
 
 
 def keyword_matches(df: DataFrame, id_col: str, text_col: str, terms: list[str]) -> DataFrame:

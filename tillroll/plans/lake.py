@@ -212,7 +212,7 @@ def insert_validated_lines(spark: SparkSession, base: str) -> DataFrame:
                              os.path.join(root, "line_items"), os.path.join(root, "refused"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# SQL statements (DuckDB dialect, tables as views under their names) for the
 # customer reports; the tests compare the DataFrame results with them.
 
 ORDERS_PER_CUSTOMER_SQL = """

@@ -137,14 +137,14 @@ FOREIGN_KEYS = [("products", "category_id", "categories", "category_id"),
 
 def check_schema(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Count violations of every key constraint; all zero means the tables may be written."""
-    found = {}
+    checks = {}
     for t, cols in PRIMARY_KEYS.items():
-        found[f"pk:{t}"] = C.primary_key_violations(tables[t], cols).count()
+        checks[f"pk:{t}"] = C.primary_key_violations(tables[t], cols)
     for t, cols in UNIQUE_KEYS.items():
-        found[f"uq:{t}"] = C.unique_violations(tables[t], cols).count()
+        checks[f"uq:{t}"] = C.unique_violations(tables[t], cols)
     for child, ck, parent, pk in FOREIGN_KEYS:
-        found[f"fk:{child}.{ck}"] = C.foreign_key_violations(tables[child], ck, tables[parent], pk).count()
-    return found
+        checks[f"fk:{child}.{ck}"] = C.foreign_key_violations(tables[child], ck, tables[parent], pk)
+    return C.count_violations(checks)
 
 
 def normalize_job(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:

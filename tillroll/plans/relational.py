@@ -146,7 +146,7 @@ def customer_email_violations(spark: SparkSession, base: str) -> DataFrame:
     return C.unique_violations(customers, ["customer_email"]).select("customer_email", F.col("n_rows").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# SQL statements (DuckDB dialect, tables as views under their names) stating what
 # some of these reports return; the tests compare the DataFrame results with them.
 
 VALID_ORDERS_SQL = """

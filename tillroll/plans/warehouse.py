@@ -236,16 +236,17 @@ FACT_CONDITION = "units_sold > 0 AND unit_price_at_sale > 0 AND discount_amount
 
 
 def check_star(star: dict[str, DataFrame]) -> dict[str, int]:
-    found = {}
+    """Violation counts of every star constraint (all zero means the tables may be written)."""
+    checks = {}
     for t, cols in STAR_PRIMARY.items():
-        found[f"pk:{t}"] = C.primary_key_violations(star[t], cols).count()
+        checks[f"pk:{t}"] = C.primary_key_violations(star[t], cols)
     for t, cols in STAR_UNIQUE.items():
-        found[f"uq:{t}"] = C.unique_violations(star[t], cols).count()
+        checks[f"uq:{t}"] = C.unique_violations(star[t], cols)
     for col, dim in STAR_REFERENCES:
-        found[f"fk:{col}"] = C.foreign_key_violations(star["fact_sales"], col, star[dim], col).count()
-    found["not_null:fact_sales"] = C.not_null_violations(star["fact_sales"], FACT_REQUIRED).count()
-    found["check:fact_sales"] = C.predicate_violations(star["fact_sales"], FACT_CONDITION).count()
-    return found
+        checks[f"fk:{col}"] = C.foreign_key_violations(star["fact_sales"], col, star[dim], col)
+    checks["not_null:fact_sales"] = C.not_null_violations(star["fact_sales"], FACT_REQUIRED)
+    checks["check:fact_sales"] = C.predicate_violations(star["fact_sales"], FACT_CONDITION)
+    return C.count_violations(checks)
 
 
 def star_load_job(spark: SparkSession, raw_path: str, geo_path: str, output_path: str) -> dict:

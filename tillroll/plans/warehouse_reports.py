@@ -253,7 +253,7 @@ def store_region_revenue(spark: SparkSession, base: str) -> DataFrame:
             .orderBy(F.asc_nulls_last("region"), F.desc("store_revenue"), "store_name"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for some of
+# SQL statements (DuckDB dialect, tables as views under their names) for some of
 # the feed checks and profiles; the tests compare the DataFrame results with them.
 
 FEED_CONDITION_VIOLATIONS_SQL = """
