@@ -23,6 +23,18 @@ CASES = [
     (warehouse_reports.profile_missing_city, warehouse_reports.MISSING_CITY_PROFILE_SQL),
     (warehouse_reports.impute_store_city, warehouse_reports.STORE_CITY_MAP_SQL),
     (warehouse_reports.store_city_conflicts, warehouse_reports.STORE_CITY_CONFLICTS_SQL),
+    (warehouse_reports.quarantine, warehouse_reports.QUARANTINE_SQL),
+    (warehouse_reports.clean_dates, warehouse_reports.CLEAN_DATES_SQL),
+    (warehouse_reports.profile_date_formats, warehouse_reports.PROFILE_DATE_FORMATS_SQL),
+    (warehouse_reports.dim_customer, warehouse_reports.CUSTOMER_DIMENSION_SQL),
+    (warehouse_reports.monthly_category, warehouse_reports.MONTHLY_CATEGORY_SQL),
+    (warehouse_reports.category_revenue, warehouse_reports.CATEGORY_REVENUE_SQL),
+    (warehouse_reports.monthly_revenue, warehouse_reports.MONTHLY_REVENUE_SQL),
+    (warehouse_reports.month_over_month, warehouse_reports.MONTH_OVER_MONTH_SQL),
+    (warehouse_reports.month_over_month_by_year, warehouse_reports.MONTH_OVER_MONTH_BY_YEAR_SQL),
+    (warehouse_reports.top_stores, warehouse_reports.TOP_STORES_SQL),
+    (warehouse_reports.top_stores_with_ties, warehouse_reports.TOP_STORES_WITH_TIES_SQL),
+    (warehouse_reports.store_region_revenue, warehouse_reports.STORE_REGION_REVENUE_SQL),
     (vitals.time_range_scan, vitals.READINGS_TIME_RANGE_SQL),
     (vitals.downsample_readings, vitals.HOURLY_READINGS_SQL),
     (vitals.nightly_summary_extract, vitals.DAILY_WARD_SUMMARY_SQL),

@@ -252,3 +252,21 @@ WHERE customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM lake_customers c WHERE c.customer_id = o.customer_id)
 GROUP BY customer_id
 """
+
+
+def status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per order status: orders, customers, stored order value, and distinct line items of those orders.
+
+    Line items are pre-aggregated per order before the join, so the join sees one
+    row per order.
+    """
+    orders = read_table(spark, base, "lake_orders")
+    lines = (read_table(spark, base, "lake_order_lines").dropDuplicates()
+             .groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_price").alias("_line_value")))
+    return (orders.join(lines, "order_id", "left").groupBy("status")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+                 F.count_distinct("customer_id").cast("bigint").alias("customers"),
+                 F.sum("total_amount").cast("bigint").alias("stored_value"),
+                 F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("line_items"),
+                 F.sum("_line_value").alias("line_value"))
+            .orderBy(F.desc("orders"), "status"))

@@ -191,3 +191,17 @@ ORDER_KEY_VIOLATIONS_SQL = """
 SELECT order_id, CAST(count(*) AS BIGINT) AS n_rows
 FROM flat_orders GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1
 """
+
+
+def category_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Valid orders, units and value per category of the normalized schema (catalogue spelling)."""
+    from tillroll.plans.normalize import build_categories
+    flat = _flat(spark, base)
+    products = resolve_products(flat, build_categories(flat)).select("product_id", "category_name")
+    per_product = valid_orders(flat).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_q"),
+        F.sum(F.col("quantity") * F.col("order_unit_price")).alias("_v"))
+    return (per_product.join(products, "product_id", "left").groupBy("category_name")
+            .agg(F.sum("_n").cast("bigint").alias("orders"), F.sum("_q").cast("bigint").alias("units"),
+                 F.sum("_v").cast("decimal(31,2)").alias("order_value"))
+            .orderBy(F.desc("order_value"), "category_name"))

@@ -284,3 +284,174 @@ WITH p AS (SELECT store_name, trim(store_city) AS city, count(*) AS n_rows
 SELECT store_name, city, CAST(n_rows AS BIGINT) AS n_rows FROM p
 WHERE store_name IN (SELECT store_name FROM p GROUP BY store_name HAVING count(*) > 1)
 """
+
+
+def weekday_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, units and transactions per day of the week, with the weekend flag of the date dimension."""
+    sales = _sales(spark, base)
+    per_day = sales.groupBy("sale_date").agg(F.sum("total_sale_amount").alias("_rev"), F.sum("units_sold").alias("_u"),
+                                             F.count(F.lit(1)).alias("_n"))
+    d = F.col("sale_date")
+    return (per_day.groupBy(F.dayofweek(d).alias("_dow"), F.date_format(d, "EEEE").alias("day_name"),
+                            F.dayofweek(d).isin(1, 7).alias("is_weekend"))
+            .agg(F.sum("_rev").cast(REVENUE).alias("total_revenue"), F.sum("_u").cast("bigint").alias("total_units"),
+                 F.sum("_n").cast("bigint").alias("total_transactions"))
+            .orderBy("_dow").drop("_dow"))
+
+# Parsed dates, distinct rows and quarantine reasons of the raw feed, as SQL.
+CLASSIFIED_FEED_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM retail_txns),
+c AS (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies,
+             regexp_replace(date, '^\s+|\s+$', '', 'g') AS td FROM d),
+p AS (SELECT *, CAST(COALESCE(
+        CASE WHEN regexp_matches(td, '^\d{4}-\d{1,2}-\d{1,2}$') THEN try_strptime(td, '%Y-%m-%d') END,
+        CASE WHEN regexp_matches(td, '^\d{1,2}-\d{1,2}-\d{4}$') THEN try_strptime(td, '%d-%m-%Y') END,
+        CASE WHEN regexp_matches(td, '^\d{1,2}/\d{1,2}/\d{4}$') THEN try_strptime(td, '%d/%m/%Y') END) AS DATE)
+        AS sale_date FROM c)
+SELECT *, CASE
+    WHEN copies > 1 THEN 'duplicate_id'
+    WHEN sale_date IS NULL THEN 'bad_date'
+    WHEN units_sold IS NULL OR units_sold < 1 THEN 'bad_units'
+    WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price'
+    WHEN category IS NULL OR regexp_matches(category, '^\s*$') THEN 'bad_category'
+    WHEN customer_id IS NULL OR regexp_matches(customer_id, '^\s*$') THEN 'missing_customer'
+  END AS reason
+FROM p
+"""
+
+QUARANTINE_SQL = f"""
+SELECT transaction_id, reason, date, units_sold, unit_price, category, customer_id
+FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NOT NULL
+"""
+
+_ACCEPTED_SQL = f"SELECT * FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL"
+
+_PRODUCT_CATEGORY_SQL = f"""
+SELECT product_name, CASE WHEN titled = 'Grocery' THEN 'Groceries' ELSE titled END AS product_category
+FROM (SELECT product_name,
+             array_to_string(list_transform(string_split(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), ' '),
+                                            lambda w: upper(w[1]) || lower(w[2:])), ' ') AS titled
+      FROM (SELECT product_name, arg_max(category, {{'d': sale_date, 't': transaction_id}}) AS raw
+            FROM ({_ACCEPTED_SQL}) GROUP BY product_name))
+"""
+
+MONTHLY_CATEGORY_SQL = f"""
+SELECT CAST(year(sale_date) AS SMALLINT) AS year, monthname(sale_date) AS month_name, product_category AS category,
+       CAST(sum(units_sold * unit_price) AS DECIMAL(24, 2)) AS total_revenue,
+       CAST(sum(units_sold) AS BIGINT) AS total_units_sold,
+       CAST(((2 * CAST(sum(units_sold * unit_price) * 100 AS HUGEINT) + count(*)) // (2 * count(*))) AS DECIMAL(24, 0))
+         / 100 AS avg_transaction_value
+FROM ({_ACCEPTED_SQL}) a JOIN ({_PRODUCT_CATEGORY_SQL}) USING (product_name)
+GROUP BY year(sale_date), month(sale_date), monthname(sale_date), product_category
+ORDER BY year(sale_date), month(sale_date), total_revenue DESC, category
+"""
+
+CATEGORY_REVENUE_SQL = f"""
+SELECT product_category AS category, CAST(sum(units_sold * unit_price) AS DECIMAL(24, 2)) AS gross_revenue,
+       CAST(sum(units_sold) AS BIGINT) AS total_units
+FROM ({_ACCEPTED_SQL}) a JOIN ({_PRODUCT_CATEGORY_SQL}) USING (product_name)
+GROUP BY product_category ORDER BY gross_revenue DESC, category
+"""
+
+_MONTHLY_SQL = f"""
+SELECT year(sale_date) AS y, month(sale_date) AS m, monthname(sale_date) AS month_name,
+       CAST(sum(units_sold * unit_price) AS DECIMAL(24, 2)) AS current_revenue,
+       CAST(sum(units_sold) AS BIGINT) AS current_units
+FROM ({_ACCEPTED_SQL}) GROUP BY 1, 2, 3
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(y AS SMALLINT) AS year, month_name, CAST(m AS SMALLINT) AS month_number, current_revenue AS monthly_revenue
+FROM ({_MONTHLY_SQL}) ORDER BY y, m
+"""
+
+
+def _month_over_month_sql(partition: str) -> str:
+    return f"""
+SELECT CAST(y AS SMALLINT) AS year, month_name, current_revenue, current_units, prev_month_revenue,
+       CAST(current_revenue - prev_month_revenue AS DECIMAL(25, 2)) AS mom_change_amount,
+       CASE WHEN prev_month_revenue <> 0 THEN
+         CAST(sign(current_revenue - prev_month_revenue) * sign(prev_month_revenue)
+              * ((2 * abs(CAST((current_revenue - prev_month_revenue) * 100 AS HUGEINT)) * 10000
+                  + abs(CAST(prev_month_revenue * 100 AS HUGEINT)))
+                 // (2 * abs(CAST(prev_month_revenue * 100 AS HUGEINT)))) AS DECIMAL(38, 0)) / 100 END AS mom_change_pct
+FROM (SELECT *, lag(current_revenue) OVER ({partition} ORDER BY y, m) AS prev_month_revenue FROM ({_MONTHLY_SQL}))
+ORDER BY y, m
+"""
+
+
+MONTH_OVER_MONTH_SQL = _month_over_month_sql("")
+MONTH_OVER_MONTH_BY_YEAR_SQL = _month_over_month_sql("PARTITION BY y")
+
+CUSTOMER_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, customer_id
+FROM (SELECT DISTINCT customer_id FROM ({_ACCEPTED_SQL}))
+"""
+
+_PARSED_VALUES_SQL = r"""
+SELECT date,
+  CAST(CASE WHEN regexp_matches(td, '^\d{4}-\d{1,2}-\d{1,2}$') THEN try_strptime(td, '%Y-%m-%d') END AS DATE) AS d1,
+  CAST(CASE WHEN regexp_matches(td, '^\d{1,2}-\d{1,2}-\d{4}$') THEN try_strptime(td, '%d-%m-%Y') END AS DATE) AS d2,
+  CAST(CASE WHEN regexp_matches(td, '^\d{1,2}/\d{1,2}/\d{4}$') THEN try_strptime(td, '%d/%m/%Y') END AS DATE) AS d3
+FROM (SELECT date, regexp_replace(date, '^\s+|\s+$', '', 'g') AS td FROM retail_txns)
+"""
+
+_FORMAT_LABEL = ("CASE WHEN d1 IS NOT NULL THEN 'YYYY-MM-DD' WHEN d2 IS NOT NULL THEN 'DD-MM-YYYY' "
+                 "WHEN d3 IS NOT NULL THEN 'DD/MM/YYYY' END")
+
+CLEAN_DATES_SQL = f"""
+SELECT DISTINCT date AS raw_date, coalesce(d1, d2, d3) AS parsed_date, {_FORMAT_LABEL} AS format
+FROM ({_PARSED_VALUES_SQL})
+"""
+
+PROFILE_DATE_FORMATS_SQL = f"""
+WITH labelled AS (SELECT coalesce({_FORMAT_LABEL}, 'unparsed') AS format FROM ({_PARSED_VALUES_SQL})),
+labels AS (SELECT * FROM (VALUES ('YYYY-MM-DD'), ('DD-MM-YYYY'), ('DD/MM/YYYY'), ('unparsed')) t(format)),
+total AS (SELECT count(*) AS n FROM retail_txns)
+SELECT l.format, CAST(count(x.format) AS BIGINT) AS n_rows,
+       ((2 * count(x.format) * 10000 + any_value(total.n)) // (2 * any_value(total.n))) / 10000.0 AS share
+FROM labels l CROSS JOIN total LEFT JOIN labelled x ON x.format = l.format
+GROUP BY l.format
+"""
+
+_STORE_ATTRIBUTES_SQL = rf"""
+WITH imp AS (SELECT store_name, CASE WHEN count(DISTINCT c) = 1 THEN min(c) END AS imputed
+             FROM (SELECT store_name, nullif(regexp_replace(store_city, '^\s+|\s+$', '', 'g'), '') AS c
+                   FROM retail_txns) GROUP BY store_name),
+acc AS ({_ACCEPTED_SQL}),
+cities AS (SELECT a.store_name,
+                  coalesce(nullif(regexp_replace(a.store_city, '^\s+|\s+$', '', 'g'), ''), imp.imputed) AS city
+           FROM acc a LEFT JOIN imp USING (store_name)),
+best AS (SELECT store_name, arg_min(city, {{'n': -n, 'c': city}}) AS city
+         FROM (SELECT store_name, city, count(*) AS n FROM cities WHERE city IS NOT NULL GROUP BY 1, 2)
+         GROUP BY store_name)
+SELECT s.store_name, b.city, g.state, g.region
+FROM (SELECT DISTINCT store_name FROM acc) s LEFT JOIN best b USING (store_name) LEFT JOIN store_geo g ON g.city = b.city
+"""
+
+_STORE_TOTALS_SQL = f"""
+SELECT t.store_name, s.city, s.region, CAST(t.rev AS DECIMAL(24, 2)) AS total_revenue,
+       CAST(t.n AS BIGINT) AS total_transactions, CAST(t.u AS BIGINT) AS total_units_sold,
+       CAST(((2 * CAST(t.rev * 100 AS HUGEINT) + t.n) // (2 * t.n)) AS DECIMAL(24, 0)) / 100 AS avg_basket_value
+FROM (SELECT store_name, sum(units_sold * unit_price) AS rev, count(*) AS n, sum(units_sold) AS u
+      FROM ({_ACCEPTED_SQL}) GROUP BY store_name) t
+JOIN ({_STORE_ATTRIBUTES_SQL}) s USING (store_name)
+"""
+
+TOP_STORES_SQL = f"""
+SELECT store_name, city, region, total_revenue, total_transactions,
+       CAST(avg_basket_value AS DECIMAL(24, 2)) AS avg_basket_value, total_units_sold
+FROM ({_STORE_TOTALS_SQL}) ORDER BY total_revenue DESC, store_name LIMIT 2
+"""
+
+TOP_STORES_WITH_TIES_SQL = f"""
+SELECT * FROM (SELECT store_name, city, region, total_revenue, total_transactions,
+                      CAST(rank() OVER (ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank
+               FROM ({_STORE_TOTALS_SQL}))
+WHERE revenue_rank <= 2 ORDER BY revenue_rank, store_name
+"""
+
+STORE_REGION_REVENUE_SQL = f"""
+SELECT region, store_name, city, total_revenue AS store_revenue
+FROM ({_STORE_TOTALS_SQL}) ORDER BY region NULLS LAST, store_revenue DESC, store_name
+"""
