@@ -55,7 +55,8 @@ def test_layout_prunes_other_categories(spark, odd):
     from tillroll.sources.files import write_partitioned
     write_partitioned(docs, path, ["category"], sort_by=[F.col("price.amount").desc_nulls_last()])
     one = spark.read.parquet(path).where(F.col("category") == "Groceries")
-    assert all("category=Groceries" in f for f in one.inputFiles())
+    files = [r[0] for r in one.select(F.input_file_name()).distinct().collect()]
+    assert files and all("category=Groceries" in f for f in files)
     assert one.count() == docs.where(F.col("category") == "Groceries").count()
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "Groceries" in plan
+    assert "PartitionFilters: [isnotnull(category" in plan and "= Groceries)" in plan

@@ -110,7 +110,10 @@ def classify(raw: DataFrame) -> DataFrame:
     """
     rows = raw.repartition("transaction_id").dropDuplicates()
     same_id = Window.partitionBy("transaction_id")
-    rows = rows.withColumn("_copies", F.count(F.lit(1)).over(same_id)).withColumn("sale_date", parse_date_multi(F.col("date")))
+    # The date is parsed before the window, so the window materializes it once per
+    # row and later filters and projections read the column instead of re-parsing.
+    rows = rows.withColumn("sale_date", parse_date_multi(F.col("date"))).withColumn(
+        "_copies", F.count(F.lit(1)).over(same_id))
     reason = F.when(F.col("_copies") > 1, F.lit("duplicate_id"))
     for name, broken in row_rules():
         reason = reason.when(broken, F.lit(name))
@@ -146,31 +149,54 @@ def dim_date(accepted: DataFrame) -> DataFrame:
     )
 
 
-def store_attributes(accepted: DataFrame, raw: DataFrame, geo: DataFrame) -> DataFrame:
-    """Per accepted store: majority city after trimming and imputation, and its state and region."""
+def store_city_counts(accepted: DataFrame) -> DataFrame:
+    """Accepted rows per (store, trimmed non-blank city or null), with revenue and units."""
+    return accepted.groupBy("store_name", blank_to_null(F.col("store_city")).alias("_city")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum((F.col("units_sold") * F.col("unit_price")).cast(AMOUNT)).alias("_rev"),
+        F.sum("units_sold").alias("_units"))
+
+
+def store_attributes_from_counts(counts: DataFrame, raw: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per store of ``counts``: majority city after imputation, and its state and region.
+
+    ``counts`` holds accepted rows per (store, city); blank cities take the store's
+    imputed city (from all raw rows) before the vote.
+    """
     imputed = store_city_map(raw).select("store_name", F.col("city").alias("_imputed"))
-    cities = (accepted.select("store_name", blank_to_null(F.col("store_city")).alias("_city"))
-              .join(imputed, "store_name", "left")
-              .select("store_name", F.coalesce("_city", "_imputed").alias("_city")))
-    best = majority_value(cities, ["store_name"], "_city", "city")
-    stores = accepted.select("store_name").distinct()
+    cities = (counts.join(imputed, "store_name", "left")
+              .select("store_name", F.coalesce("_city", "_imputed").alias("_c"), "_n")
+              .where(F.col("_c").isNotNull())
+              .groupBy("store_name", "_c").agg(F.sum("_n").alias("_n")))
+    best = cities.groupBy("store_name").agg(
+        F.min_by(F.col("_c"), F.struct((-F.col("_n")).alias("n"), F.col("_c").alias("c"))).alias("city"))
+    stores = counts.select("store_name").distinct()
     return (stores.join(best, "store_name", "left")
             .join(geo.select("city", "state", "region"), "city", "left")
             .select("store_name", "city", "state", "region"))
 
 
+def store_attributes(accepted: DataFrame, raw: DataFrame, geo: DataFrame) -> DataFrame:
+    """Per accepted store: majority city after trimming and imputation, and its state and region."""
+    return store_attributes_from_counts(store_city_counts(accepted), raw, geo)
+
+
 def dim_store(accepted: DataFrame, raw: DataFrame, geo: DataFrame) -> DataFrame:
     keyed = assign_keys(store_attributes(accepted, raw, geo), ["store_name"], "store_key")
     return keyed.select("store_key", F.format_string("STR%03d", "store_key").alias("store_id"),
                         "store_name", "city", "state", "region")
 
 
+def latest_key() -> Column:
+    """Order of 'latest' accepted rows: greatest sale date, then greatest transaction id."""
+    return F.struct("sale_date", "transaction_id")
+
+
 def product_attributes(accepted: DataFrame) -> DataFrame:
     """Per accepted product: canonical category and price of its latest accepted row."""
-    latest = F.struct("sale_date", "transaction_id")
     return accepted.groupBy("product_name").agg(
         F.max_by(F.struct(canonical_category(F.col("category")).alias("category"),
-                          F.col("unit_price").alias("catalogue_price")), latest).alias("_p")
+                          F.col("unit_price").alias("catalogue_price")), latest_key()).alias("_p")
     ).select("product_name", "_p.category", "_p.catalogue_price")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.dates import date_key
 from tillroll.functions.money import half_up_quotient
+from tillroll.functions.text import canonical_category
 from tillroll.operators import constraints as C
 from tillroll.plans import warehouse as W
 from tillroll.sources.tables import read_table
@@ -145,13 +146,28 @@ def _month_name(month_number: str = "month_number") -> F.Column:
     return F.date_format(F.make_date(F.lit(2000), F.col(month_number), F.lit(1)), "MMMM")
 
 
+def _product_months(accepted: DataFrame) -> DataFrame:
+    """Accepted sales per (year, month, product): revenue, units, rows and the latest raw row's category.
+
+    Reports read both their measures and each product's category from this one
+    aggregate, so the feed is scanned and de-duplicated once per report.
+    """
+    sales = _months(accepted.withColumn("_amount", (F.col("units_sold") * F.col("unit_price")).cast(W.AMOUNT)))
+    return sales.groupBy("year", "month_number", "product_name").agg(
+        F.sum("_amount").alias("_rev"), F.sum("units_sold").alias("_units"), F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct(W.latest_key().alias("k"), F.col("category").alias("c")), W.latest_key()).alias("_latest"))
+
+
+def _product_categories(product_months: DataFrame) -> DataFrame:
+    """Canonical category of each product's latest accepted row, from the per-month aggregate."""
+    latest = product_months.groupBy("product_name").agg(F.max("_latest").alias("_l"))
+    return latest.select("product_name", canonical_category(F.col("_l.c")).alias("category"))
+
+
 def monthly_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, units and mean transaction value per category and calendar month."""
-    sales = _months(_sales(spark, base))
-    by_product = sales.groupBy("year", "month_number", "product_name").agg(
-        F.sum("total_sale_amount").alias("_rev"), F.sum("units_sold").alias("_units"), F.count(F.lit(1)).alias("_n"))
-    products = W.product_attributes(_accepted(spark, base)).select("product_name", "category")
-    agg = (by_product.join(products, "product_name")
+    pm = _product_months(_accepted(spark, base))
+    agg = (pm.join(_product_categories(pm), "product_name")
            .groupBy("year", "month_number", "category")
            .agg(F.sum("_rev").cast(REVENUE).alias("total_revenue"),
                 F.sum("_units").cast("bigint").alias("total_units_sold"), F.sum("_n").alias("_n")))
@@ -163,13 +179,12 @@ def monthly_category(spark: SparkSession, base: str) -> DataFrame:
 
 def _store_totals(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
-    accepted = W.accepted_rows(raw)
-    sales = W.sale_measures(accepted)
-    totals = sales.groupBy("store_name").agg(
-        F.sum("total_sale_amount").cast(REVENUE).alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.sum("units_sold").cast("bigint").alias("total_units_sold"))
-    stores = W.store_attributes(accepted, raw, _geo(spark, base))
+    counts = W.store_city_counts(W.accepted_rows(raw))
+    totals = counts.groupBy("store_name").agg(
+        F.sum("_rev").cast(REVENUE).alias("total_revenue"),
+        F.sum("_n").alias("total_transactions"),
+        F.sum("_units").cast("bigint").alias("total_units_sold"))
+    stores = W.store_attributes_from_counts(counts, raw, _geo(spark, base))
     return totals.join(stores, "store_name")
 
 
@@ -231,11 +246,8 @@ def month_over_month_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, base: str) -> DataFrame:
-    sales = _sales(spark, base)
-    by_product = sales.groupBy("product_name").agg(F.sum("total_sale_amount").alias("_rev"),
-                                                   F.sum("units_sold").alias("_units"))
-    products = W.product_attributes(_accepted(spark, base)).select("product_name", "category")
-    return (by_product.join(products, "product_name").groupBy("category")
+    pm = _product_months(_accepted(spark, base))
+    return (pm.join(_product_categories(pm), "product_name").groupBy("category")
             .agg(F.sum("_rev").cast(REVENUE).alias("gross_revenue"), F.sum("_units").cast("bigint").alias("total_units"))
             .orderBy(F.desc("gross_revenue"), "category"))
 
