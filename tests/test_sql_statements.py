@@ -7,9 +7,28 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import lake, relational, vitals, warehouse_reports
+from tillroll.plans import lake, normalize, relational, vitals, warehouse_reports
 
 CASES = [
+    (normalize.customers_table, normalize.RESOLVED_CUSTOMERS_SQL),
+    (normalize.sales_reps_table, normalize.RESOLVED_SALES_REPS_SQL),
+    (normalize.products_table, normalize.RESOLVED_PRODUCTS_SQL),
+    (normalize.normalized_orders, normalize.NORMALIZED_ORDERS_SQL),
+    (relational.city_customer_value, relational.CITY_CUSTOMER_VALUE_SQL),
+    (relational.top_products, relational.TOP_PRODUCTS_SQL),
+    (relational.large_orders, relational.LARGE_ORDERS_SQL),
+    (relational.update_anomalies, relational.UPDATE_ANOMALIES_SQL),
+    (relational.delete_anomalies, relational.DELETE_ANOMALIES_SQL),
+    (relational.customer_email_violations, relational.CUSTOMER_EMAIL_VIOLATIONS_SQL),
+    (lake.city_products, lake.CITY_PRODUCTS_SQL),
+    (lake.insert_validated_lines, lake.VALIDATED_LINES_SQL),
+    (lake.customer_keys, lake.CUSTOMER_KEYS_SQL),
+    (warehouse_reports.clean_categories, warehouse_reports.CLEAN_CATEGORIES_SQL),
+    (warehouse_reports.profile_category_values, warehouse_reports.PROFILE_CATEGORY_VALUES_SQL),
+    (warehouse_reports.feed_length_violations, warehouse_reports.FEED_LENGTH_VIOLATIONS_SQL),
+    (warehouse_reports.dim_date, warehouse_reports.DATE_DIMENSION_SQL),
+    (warehouse_reports.dim_product, warehouse_reports.PRODUCT_DIMENSION_SQL),
+    (warehouse_reports.dim_store, warehouse_reports.STORE_DIMENSION_SQL),
     (relational.rep_customers, relational.REP_CUSTOMERS_SQL),
     (relational.never_ordered, relational.NEVER_ORDERED_SQL),
     (relational.insert_anomalies, relational.REPS_WITHOUT_ORDERS_SQL),
@@ -69,3 +88,11 @@ def _duck(folder, sql):
 def test_query_matches_sql_statement(spark, data_root, folder, query, sql):
     base = os.path.join(data_root, folder)
     assert _rows(query(spark, base).collect()) == _rows(_duck(base, sql))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_category_names_match_sql_statement(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    got = normalize.categories_table(spark, base).collect()
+    assert sorted(r.category_id for r in got) == list(range(1, len(got) + 1))
+    assert _rows((r.category_name,) for r in got) == _rows(_duck(base, normalize.CATEGORY_NAMES_SQL))

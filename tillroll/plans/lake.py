@@ -270,3 +270,41 @@ def status_summary(spark: SparkSession, base: str) -> DataFrame:
                  F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("line_items"),
                  F.sum("_line_value").alias("line_value"))
             .orderBy(F.desc("orders"), "status"))
+
+_VALID_LINES_SQL = """
+SELECT l.*, o.customer_id, o.order_date, o.status, c.name AS customer_name, c.city
+FROM (SELECT DISTINCT * FROM lake_order_lines) l
+JOIN lake_orders o ON o.order_id = l.order_id
+JOIN lake_customers c ON c.customer_id = o.customer_id
+"""
+
+CITY_PRODUCTS_SQL = f"""
+WITH city AS (SELECT city FROM lake_customers WHERE city IS NOT NULL
+              GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)
+SELECT DISTINCT customer_name, v.city, product_id, product_name, category, unit_price
+FROM ({_VALID_LINES_SQL}) v JOIN city ON v.city = city.city
+ORDER BY customer_name, product_name, product_id, unit_price
+"""
+
+CROSS_FORMAT_LINES_SQL = f"""
+SELECT line_item_id, customer_name, TRY_CAST(order_date AS DATE) AS order_date, product_name, quantity, category, city,
+       order_id, unit_price, total_price, status
+FROM ({_VALID_LINES_SQL}) ORDER BY order_date NULLS FIRST, customer_name, line_item_id
+"""
+
+VALIDATED_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lake_order_lines),
+c AS (SELECT *, count(*) OVER (PARTITION BY line_item_id) AS copies FROM d)
+SELECT line_item_id, order_id, product_id, product_name, category, quantity, unit_price, total_price
+FROM c
+WHERE copies = 1 AND line_item_id IS NOT NULL AND order_id IS NOT NULL AND product_id IS NOT NULL
+  AND product_name IS NOT NULL AND category IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+  AND total_price IS NOT NULL AND quantity > 0 AND unit_price > 0
+  AND EXISTS (SELECT 1 FROM lake_orders o WHERE o.order_id = c.order_id)
+"""
+
+CUSTOMER_KEYS_SQL = """
+SELECT customer_id, CAST(row_number() OVER (ORDER BY signup_date NULLS FIRST, customer_id NULLS FIRST) AS BIGINT)
+       AS customer_key
+FROM lake_customers
+"""

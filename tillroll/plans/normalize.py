@@ -188,3 +188,65 @@ def products_table(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_reps_table(spark: SparkSession, base: str) -> DataFrame:
     return resolve_sales_reps(read_table(spark, base, "flat_orders"))
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) stating what
+# the resolved entity tables hold; the tests compare the DataFrame results with them.
+
+def _majority_sql(key: str, attr: str) -> str:
+    """Most frequent trimmed non-blank ``attr`` per ``key`` over distinct rows, ties to the smallest."""
+    return rf"""
+SELECT {key}, arg_min(v, {{'n': -n, 'v': v}}) AS {attr}
+FROM (SELECT {key}, v, count(*) AS n
+      FROM (SELECT {key}, nullif(regexp_replace({attr}, '^\s+|\s+$', '', 'g'), '') AS v
+            FROM (SELECT DISTINCT * FROM flat_orders))
+      WHERE v IS NOT NULL GROUP BY 1, 2)
+GROUP BY {key}
+"""
+
+
+def _entity_sql(key: str, attrs: list[str]) -> str:
+    joins = " ".join(f"LEFT JOIN ({_majority_sql(key, a)}) m{i} USING ({key})" for i, a in enumerate(attrs))
+    cols = ", ".join(f"m{i}.{a}" for i, a in enumerate(attrs))
+    return f"SELECT k.{key}, {cols} FROM (SELECT DISTINCT {key} FROM flat_orders) k {joins}"
+
+
+RESOLVED_CUSTOMERS_SQL = _entity_sql("customer_id", ["customer_name", "customer_email", "customer_city"])
+RESOLVED_SALES_REPS_SQL = _entity_sql("sales_rep_id", ["sales_rep_name", "sales_rep_email", "office_address"])
+
+RESOLVED_PRODUCTS_SQL = rf"""
+WITH d AS (SELECT DISTINCT * FROM flat_orders),
+cat AS (SELECT lower(v) AS ck, arg_min(v, {{'n': -n, 'v': v}}) AS category_name
+        FROM (SELECT v, count(*) AS n
+              FROM (SELECT nullif(regexp_replace(category, '^\s+|\s+$', '', 'g'), '') AS v FROM d)
+              WHERE v IS NOT NULL GROUP BY v)
+        GROUP BY lower(v)),
+pc AS (SELECT product_id, arg_min(ck, {{'n': -n, 'k': ck}}) AS ck
+       FROM (SELECT product_id, lower(nullif(regexp_replace(category, '^\s+|\s+$', '', 'g'), '')) AS ck, count(*) AS n
+             FROM d GROUP BY 1, 2) WHERE ck IS NOT NULL GROUP BY product_id),
+pp AS (SELECT product_id, arg_max(unit_price, {{'n': n, 'p': unit_price}}) AS unit_price
+       FROM (SELECT product_id, unit_price, count(*) AS n FROM d WHERE unit_price IS NOT NULL GROUP BY 1, 2)
+       GROUP BY product_id)
+SELECT k.product_id, m.product_name, cat.category_name, pp.unit_price
+FROM (SELECT DISTINCT product_id FROM flat_orders) k
+LEFT JOIN ({_majority_sql("product_id", "product_name")}) m USING (product_id)
+LEFT JOIN pc USING (product_id) LEFT JOIN cat ON cat.ck = pc.ck
+LEFT JOIN pp USING (product_id)
+"""
+
+CATEGORY_NAMES_SQL = r"""
+SELECT arg_min(v, {'n': -n, 'v': v}) AS category_name
+FROM (SELECT v, count(*) AS n
+      FROM (SELECT nullif(regexp_replace(category, '^\s+|\s+$', '', 'g'), '') AS v FROM (SELECT DISTINCT * FROM flat_orders))
+      WHERE v IS NOT NULL GROUP BY v)
+GROUP BY lower(v)
+"""
+
+NORMALIZED_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flat_orders)
+SELECT order_id, any_value(customer_id) AS customer_id, any_value(product_id) AS product_id,
+       any_value(sales_rep_id) AS sales_rep_id, any_value(quantity) AS quantity,
+       any_value(unit_price) AS order_unit_price, any_value(order_date) AS order_date
+FROM d GROUP BY order_id
+HAVING count(*) = 1 AND bool_and(quantity > 0) AND bool_and(unit_price > 0)
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import constraints as C
 from tillroll.operators.majority import majority_value
 from tillroll.functions.text import blank_to_null
-from tillroll.plans.normalize import distinct_rows, resolve_customers, resolve_products, valid_orders
+from tillroll.plans.normalize import (NORMALIZED_ORDERS_SQL, RESOLVED_CUSTOMERS_SQL, RESOLVED_PRODUCTS_SQL, distinct_rows,
+                                     resolve_customers, resolve_products, valid_orders)
 from tillroll.sources.tables import read_table
 
 
@@ -205,3 +206,57 @@ def category_sales(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.sum("_n").cast("bigint").alias("orders"), F.sum("_q").cast("bigint").alias("units"),
                  F.sum("_v").cast("decimal(31,2)").alias("order_value"))
             .orderBy(F.desc("order_value"), "category_name"))
+
+CITY_CUSTOMER_VALUE_SQL = f"""
+WITH c AS ({RESOLVED_CUSTOMERS_SQL}),
+city AS (SELECT customer_city FROM c WHERE customer_city IS NOT NULL
+         GROUP BY customer_city ORDER BY count(*) DESC, customer_city LIMIT 1),
+v AS ({NORMALIZED_ORDERS_SQL})
+SELECT c.customer_id, c.customer_name, c.customer_email,
+       CAST(coalesce(sum(v.quantity * v.order_unit_price), 0) AS DECIMAL(31, 2)) AS total_order_value
+FROM c JOIN city USING (customer_city) LEFT JOIN v USING (customer_id)
+GROUP BY c.customer_id, c.customer_name, c.customer_email
+ORDER BY total_order_value DESC, customer_id
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT v.product_id, p.product_name, CAST(sum(v.quantity) AS BIGINT) AS total_quantity_sold
+FROM ({NORMALIZED_ORDERS_SQL}) v LEFT JOIN ({RESOLVED_PRODUCTS_SQL}) p USING (product_id)
+GROUP BY v.product_id, p.product_name
+ORDER BY total_quantity_sold DESC, p.product_name NULLS LAST, v.product_id LIMIT 3
+"""
+
+LARGE_ORDERS_SQL = f"""
+SELECT v.order_id, v.order_date, c.customer_name, p.product_name, v.quantity, v.order_unit_price,
+       CAST(v.quantity * v.order_unit_price AS DECIMAL(21, 2)) AS order_total_value
+FROM ({NORMALIZED_ORDERS_SQL}) v LEFT JOIN ({RESOLVED_CUSTOMERS_SQL}) c USING (customer_id)
+LEFT JOIN ({RESOLVED_PRODUCTS_SQL}) p USING (product_id)
+WHERE v.quantity * v.order_unit_price > 10000.00
+ORDER BY order_total_value DESC, v.order_id
+"""
+
+UPDATE_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flat_orders),
+m AS (SELECT sales_rep_id, arg_min(office_address, {'n': -n, 'v': office_address}) AS majority_value
+      FROM (SELECT sales_rep_id, office_address, count(*) AS n FROM d WHERE office_address IS NOT NULL GROUP BY 1, 2)
+      GROUP BY sales_rep_id)
+SELECT d.order_id, d.sales_rep_id, d.office_address, m.majority_value
+FROM d JOIN m USING (sales_rep_id) WHERE d.office_address <> m.majority_value
+"""
+
+DELETE_ANOMALIES_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM flat_orders),
+gone AS (SELECT product_id, count(*) AS purged_rows FROM d GROUP BY product_id
+         HAVING bool_and(order_date < DATE '2024-01-01')),
+names AS (SELECT product_id, arg_min(v, {'n': -n, 'v': v}) AS product_name
+          FROM (SELECT product_id, nullif(regexp_replace(product_name, '^\s+|\s+$', '', 'g'), '') AS v, count(*) AS n
+                FROM d GROUP BY 1, 2) WHERE v IS NOT NULL GROUP BY product_id)
+SELECT product_id, names.product_name, CAST(purged_rows AS BIGINT) AS purged_rows
+FROM gone LEFT JOIN names USING (product_id)
+"""
+
+CUSTOMER_EMAIL_VIOLATIONS_SQL = f"""
+SELECT customer_email, CAST(count(*) AS BIGINT) AS n_rows FROM ({RESOLVED_CUSTOMERS_SQL})
+WHERE customer_email IS NOT NULL GROUP BY customer_email HAVING count(*) > 1
+"""
+

@@ -467,3 +467,57 @@ STORE_REGION_REVENUE_SQL = f"""
 SELECT region, store_name, city, total_revenue AS store_revenue
 FROM ({_STORE_TOTALS_SQL}) ORDER BY region NULLS LAST, store_revenue DESC, store_name
 """
+
+_CANONICAL_CATEGORY_SQL = r"""CASE WHEN category IS NULL OR regexp_matches(category, '^\s*$') THEN NULL
+  WHEN titled = 'Grocery' THEN 'Groceries' ELSE titled END"""
+
+_TITLED_SQL = r"""array_to_string(list_transform(string_split(regexp_replace(category, '^\s+|\s+$', '', 'g'), ' '),
+                                  lambda w: upper(w[1]) || lower(w[2:])), ' ')"""
+
+CLEAN_CATEGORIES_SQL = f"""
+SELECT category AS raw_value, {_CANONICAL_CATEGORY_SQL} AS category
+FROM (SELECT category, {_TITLED_SQL} AS titled FROM (SELECT DISTINCT category FROM retail_txns))
+"""
+
+PROFILE_CATEGORY_VALUES_SQL = f"""
+SELECT category AS raw_value, CAST(n AS BIGINT) AS n_rows, {_CANONICAL_CATEGORY_SQL} AS canonical
+FROM (SELECT category, {_TITLED_SQL} AS titled, count(*) AS n FROM retail_txns GROUP BY category)
+"""
+
+FEED_LENGTH_VIOLATIONS_SQL = """
+SELECT * FROM (VALUES
+  ('transaction_id', 20, (SELECT count(*) FROM retail_txns WHERE length(transaction_id) > 20)),
+  ('customer_id', 20, (SELECT count(*) FROM retail_txns WHERE length(customer_id) > 20)),
+  ('store_name', 100, (SELECT count(*) FROM retail_txns WHERE length(store_name) > 100)),
+  ('store_city', 100, (SELECT count(*) FROM retail_txns WHERE length(store_city) > 100)),
+  ('product_name', 150, (SELECT count(*) FROM retail_txns WHERE length(product_name) > 150)),
+  ('category', 50, (SELECT count(*) FROM retail_txns WHERE length(category) > 50))
+) t(column_name, max_length, violating_rows)
+"""
+
+DATE_DIMENSION_SQL = f"""
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS full_date,
+       CAST(day(d) AS SMALLINT) AS day_of_month, CAST(month(d) AS SMALLINT) AS month_number,
+       monthname(d) AS month_name, CAST(year(d) AS SMALLINT) AS year, CAST(weekofyear(d) AS SMALLINT) AS week_of_year,
+       CAST(quarter(d) AS SMALLINT) AS quarter, dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT DISTINCT sale_date AS d FROM ({_ACCEPTED_SQL}))
+"""
+
+PRODUCT_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY product_name) AS BIGINT) AS product_key,
+       printf('PRD%03d', row_number() OVER (ORDER BY product_name)) AS product_id,
+       product_name, category, catalogue_price
+FROM (SELECT product_name, {_CANONICAL_CATEGORY_SQL} AS category, catalogue_price
+      FROM (SELECT product_name, l.category AS category, l.price AS catalogue_price,
+                   {_TITLED_SQL.replace("category", "l.category")} AS titled
+            FROM (SELECT product_name, arg_max({{'category': category, 'price': unit_price}},
+                                               {{'d': sale_date, 't': transaction_id}}) AS l
+                  FROM ({_ACCEPTED_SQL}) GROUP BY product_name)))
+"""
+
+STORE_DIMENSION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY store_name) AS BIGINT) AS store_key,
+       printf('STR%03d', row_number() OVER (ORDER BY store_name)) AS store_id,
+       store_name, city, state, region
+FROM ({_STORE_ATTRIBUTES_SQL})
+"""
