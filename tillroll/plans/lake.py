@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_up_quotient
 from tillroll.operators import constraints as C
 from tillroll.operators.keys import assign_keys, continue_keys
+from tillroll.operators.tables import align_to_schema, top_k
 from tillroll.sources.files import read_csv, read_json_arrays, read_parquet
 from tillroll.sources.tables import LAKE_CUSTOMERS, LAKE_ORDER_LINES, LAKE_ORDERS, read_table
 from tillroll.session import work_dir
@@ -39,13 +40,8 @@ def read_orders_versions(spark: SparkSession, current_path: str, older_path: str
     """
     renames = renames or {"order_total": "total_amount"}
     current = spark.read.schema(LAKE_ORDERS).parquet(current_path)
-    older = spark.read.parquet(older_path)
-    for old, new in renames.items():
-        older = older.withColumnRenamed(old, new)
-    aligned = older.select(*[
-        (F.col(f.name) if f.name in older.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in LAKE_ORDERS.fields])
-    return current.unionByName(aligned)
+    older = align_to_schema(spark.read.parquet(older_path), LAKE_ORDERS, renames)
+    return current.unionByName(older)
 
 
 # ---------------------------------------------------------------- joins
@@ -115,7 +111,7 @@ def _customer_values(spark: SparkSession, base: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The ``k`` customers with the highest stored order value (a top-k report)."""
-    return _customer_values(spark, base).orderBy(F.desc("total_order_value"), "customer_id").limit(k)
+    return top_k(_customer_values(spark, base), k, [F.desc("total_order_value"), F.asc("customer_id")])
 
 
 def top_customers_with_ties(spark: SparkSession, base: str, k: int = 3) -> DataFrame:

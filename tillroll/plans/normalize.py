@@ -24,17 +24,29 @@ ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "sales_rep_id", "quant
 
 
 def distinct_rows(flat: DataFrame) -> DataFrame:
-    """The export with rows repeated whole counted once."""
+    """The export with rows repeated whole counted once.
+
+    Rows are hash-partitioned on order_id first; that partitioning also satisfies
+    the whole-row de-duplication and the later per-order grouping, so the export
+    is shuffled once.
+    """
+    if "order_id" in flat.columns:
+        flat = flat.repartition("order_id")
     return flat.dropDuplicates()
 
 
-def classify_orders(flat: DataFrame) -> DataFrame:
+def _rows(flat: DataFrame, distinct: bool) -> DataFrame:
+    return flat if distinct else distinct_rows(flat)
+
+
+def classify_orders(flat: DataFrame, distinct: bool = False) -> DataFrame:
     """Every distinct order_id with its row and a rejection ``reason`` (null when valid).
 
     An order whose distinct rows still differ is rejected as 'conflicting_rows';
-    otherwise a quantity or unit price not above zero rejects it.
+    otherwise a quantity or unit price not above zero rejects it.  ``distinct``
+    says the input is already de-duplicated.
     """
-    rows = distinct_rows(flat).repartition("order_id")
+    rows = _rows(flat, distinct)
     per_order = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"), F.any_value(F.struct("*")).alias("r"))
     reason = (
         F.when(F.col("_versions") > 1, F.lit("conflicting_rows"))
@@ -53,12 +65,12 @@ def valid_orders(flat: DataFrame) -> DataFrame:
     )
 
 
-def build_categories(flat: DataFrame) -> DataFrame:
+def build_categories(flat: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per category (case and surrounding white space ignored) with its majority spelling.
 
     ``category_id`` is 1..n in spelling order.
     """
-    rows = distinct_rows(flat).select(blank_to_null(F.col("category")).alias("spelling"))
+    rows = _rows(flat, distinct).select(blank_to_null(F.col("category")).alias("spelling"))
     rows = rows.where(F.col("spelling").isNotNull()).withColumn("_ckey", F.lower("spelling"))
     best = majority_value(rows, ["_ckey"], "spelling", "category_name")
     # Categories are a small dimension (one row per distinct spelling family), so a
@@ -67,9 +79,9 @@ def build_categories(flat: DataFrame) -> DataFrame:
                        "category_name")
 
 
-def resolve_customers(flat: DataFrame) -> DataFrame:
+def resolve_customers(flat: DataFrame, distinct: bool = False) -> DataFrame:
     """One canonical row per customer_id: majority trimmed name, email and city."""
-    rows = distinct_rows(flat)
+    rows = _rows(flat, distinct)
     return majority_columns(rows, "customer_id", {
         "customer_name": blank_to_null(F.col("customer_name")),
         "customer_email": blank_to_null(F.col("customer_email")),
@@ -77,9 +89,9 @@ def resolve_customers(flat: DataFrame) -> DataFrame:
     })
 
 
-def resolve_sales_reps(flat: DataFrame) -> DataFrame:
+def resolve_sales_reps(flat: DataFrame, distinct: bool = False) -> DataFrame:
     """One canonical row per sales_rep_id: majority trimmed name, email and office address."""
-    rows = distinct_rows(flat)
+    rows = _rows(flat, distinct)
     return majority_columns(rows, "sales_rep_id", {
         "sales_rep_name": blank_to_null(F.col("sales_rep_name")),
         "sales_rep_email": blank_to_null(F.col("sales_rep_email")),
@@ -87,13 +99,13 @@ def resolve_sales_reps(flat: DataFrame) -> DataFrame:
     })
 
 
-def resolve_products(flat: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+def resolve_products(flat: DataFrame, categories: DataFrame | None = None, distinct: bool = False) -> DataFrame:
     """One canonical row per product_id: majority name, category (in its table spelling) and price.
 
     Price ties go to the larger price; category ties to the smaller lower-cased value.
     """
-    rows = distinct_rows(flat)
-    categories = build_categories(flat) if categories is None else categories
+    rows = _rows(flat, distinct)
+    categories = build_categories(rows, distinct=True) if categories is None else categories
     names = majority_value(rows, ["product_id"], blank_to_null(F.col("product_name")), "product_name")
     cat_keys = majority_value(rows, ["product_id"], F.lower(blank_to_null(F.col("category"))), "_ckey")
     prices = majority_value(rows, ["product_id"], F.col("unit_price"), "unit_price", ties="largest")
@@ -105,18 +117,19 @@ def resolve_products(flat: DataFrame, categories: DataFrame | None = None) -> Da
             .select("product_id", "product_name", "category_name", "unit_price"))
 
 
-def normalize(flat: DataFrame) -> dict[str, DataFrame]:
+def normalize(flat: DataFrame, distinct: bool = False) -> dict[str, DataFrame]:
     """The five relations of the normalized schema (lazy), plus rejected orders."""
-    categories = build_categories(flat)
-    products = resolve_products(flat, categories)
+    rows = _rows(flat, distinct)
+    categories = build_categories(rows, distinct=True)
+    products = resolve_products(rows, categories, distinct=True)
     products = products.join(categories, "category_name", "left").select(
         "product_id", "product_name", "category_id", "unit_price")
-    classified = classify_orders(flat)
+    classified = classify_orders(rows, distinct=True)
     return {
         "categories": categories,
         "products": products,
-        "customers": resolve_customers(flat),
-        "sales_reps": resolve_sales_reps(flat),
+        "customers": resolve_customers(rows, distinct=True),
+        "sales_reps": resolve_sales_reps(rows, distinct=True),
         "orders": classified.where(F.col("reason").isNull()).select(
             "order_id", "customer_id", "product_id", "sales_rep_id", "quantity",
             F.col("unit_price").alias("order_unit_price"), "order_date"),
@@ -157,7 +170,9 @@ def normalize_job(spark: SparkSession, input_path: str, output_path: str) -> dic
     """
     from tillroll.sources.tables import FLAT_ORDERS
     flat = spark.read.schema(FLAT_ORDERS).parquet(input_path)
-    staged = {name: df.checkpoint(eager=True) for name, df in normalize(flat).items()}
+    # The distinct export feeds all five tables: stage it once.
+    rows = distinct_rows(flat).checkpoint(eager=True)
+    staged = {name: df.checkpoint(eager=True) for name, df in normalize(rows, distinct=True).items()}
     found = check_schema(staged)
     broken = {k: v for k, v in found.items() if v}
     if broken:

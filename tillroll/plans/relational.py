@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import constraints as C
 from tillroll.operators.majority import majority_value
+from tillroll.operators.tables import entities_lost, entities_without_rows, top_k
 from tillroll.functions.text import blank_to_null
 from tillroll.plans.normalize import (NORMALIZED_ORDERS_SQL, RESOLVED_CUSTOMERS_SQL, RESOLVED_PRODUCTS_SQL, distinct_rows,
                                      resolve_customers, resolve_products, valid_orders)
@@ -58,8 +59,8 @@ def top_products(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     return (
         sold.join(names, "product_id", "left")
         .select("product_id", "product_name", F.col("total_quantity_sold").cast("bigint"))
-        .orderBy(F.desc("total_quantity_sold"), F.asc_nulls_last("product_name"), "product_id")
-        .limit(k)
+        .transform(lambda d: top_k(d, k, [F.desc("total_quantity_sold"), F.asc_nulls_last("product_name"),
+                                          F.asc("product_id")]))
     )
 
 
@@ -120,19 +121,17 @@ def update_anomalies(spark: SparkSession, base: str, key: str = "sales_rep_id",
 def delete_anomalies(spark: SparkSession, base: str, cutoff: _dt.date = _dt.date(2024, 1, 1)) -> DataFrame:
     """Products whose every row would be purged by deleting orders dated before ``cutoff``."""
     rows = distinct_rows(_flat(spark, base))
-    purged = rows.groupBy("product_id").agg(
-        F.bool_and(F.coalesce(F.col("order_date") < F.lit(cutoff), F.lit(False))).alias("_all"),
-        F.count(F.lit(1)).alias("purged_rows"))
+    purged = entities_lost(rows, "product_id", F.col("order_date") < F.lit(cutoff))
     names = majority_value(rows, ["product_id"], blank_to_null(F.col("product_name")), "product_name")
-    return (purged.where("_all").join(names, "product_id", "left")
+    return (purged.join(names, "product_id", "left")
             .select("product_id", "product_name", F.col("purged_rows").cast("bigint")))
 
 
 def insert_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Rostered reps that appear on no flat order row, so the export cannot hold them."""
     roster = read_table(spark, base, "rep_roster")
-    seen = _flat(spark, base).select("sales_rep_id")
-    return roster.join(seen, "sales_rep_id", "left_anti").select("sales_rep_id", "sales_rep_name").orderBy("sales_rep_id")
+    return (entities_without_rows(roster, _flat(spark, base), "sales_rep_id")
+            .select("sales_rep_id", "sales_rep_name").orderBy("sales_rep_id"))
 
 
 def order_key_violations(spark: SparkSession, base: str, key_cols: list[str] | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from tillroll.operators import constraints as C
 from tillroll.operators.keys import assign_keys
 from tillroll.operators.majority import majority_value
 from tillroll.operators.profiling import label_shares, missing_by, value_counts
+from tillroll.operators.tables import apply_defaults
 from tillroll.session import work_dir
 from tillroll.sources.tables import RETAIL_TXNS, read_table
 
@@ -212,10 +213,15 @@ def dim_customer(accepted: DataFrame) -> DataFrame:
 
 
 def sale_measures(accepted: DataFrame) -> DataFrame:
-    """Accepted rows with the fact's measures, keyed by business keys."""
+    """Accepted rows with the fact's measures, keyed by business keys.
+
+    The feed carries no discount, so ``discount_amount`` takes its column default
+    (0.00); a feed that does carry one keeps its values.
+    """
+    withdefault = apply_defaults(accepted, {"discount_amount": F.lit(Decimal("0.00")).cast(AMOUNT)})
     total = (F.col("units_sold") * F.col("unit_price")).cast(AMOUNT)
-    discount = F.lit(Decimal("0.00")).cast(AMOUNT)  # the feed carries no discount: column default
-    return accepted.select(
+    discount = F.col("discount_amount").cast(AMOUNT)
+    return withdefault.select(
         "transaction_id", date_key(F.col("sale_date")).alias("date_key"), "sale_date", "store_name",
         "product_name", "customer_id", "units_sold", F.col("unit_price").alias("unit_price_at_sale"),
         total.alias("total_sale_amount"), discount.alias("discount_amount"),
@@ -237,13 +243,19 @@ def fact_sales(measures: DataFrame, stores: DataFrame, products: DataFrame, cust
     return numbered.select(*FACT_COLUMNS)
 
 
-def build_star(raw: DataFrame, geo: DataFrame) -> dict[str, DataFrame]:
-    """All star tables (dimensions are keyed eagerly; the fact is checkpointed)."""
-    accepted = accepted_rows(raw).checkpoint(eager=True)
-    stores = dim_store(accepted, raw, geo)
-    products = dim_product(accepted)
-    customers = dim_customer(accepted)
-    fact = fact_sales(sale_measures(accepted), stores, products, customers)
+def build_star(raw: DataFrame, geo: DataFrame, classified: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All star tables, each staged to reliable storage once its keys are assigned.
+
+    Staging pins the keys (checks, writes and the fact's key lookups all read the
+    same rows) and keeps the key-offset joins from being recomputed per use.
+    ``classified`` may pass rows already run through ``classify``.
+    """
+    classified = classify(raw) if classified is None else classified
+    accepted = classified.where(F.col("reason").isNull()).drop("reason").checkpoint(eager=True)
+    stores = dim_store(accepted, raw, geo).checkpoint(eager=True)
+    products = dim_product(accepted).checkpoint(eager=True)
+    customers = dim_customer(accepted).checkpoint(eager=True)
+    fact = fact_sales(sale_measures(accepted), stores, products, customers).checkpoint(eager=True)
     return {"dim_date": dim_date(accepted), "dim_store": stores, "dim_product": products,
             "dim_customer": customers, "fact_sales": fact}
 
@@ -291,8 +303,12 @@ def star_load_job(spark: SparkSession, raw_path: str, geo_path: str, output_path
     profile_date_formats(raw).write.mode("overwrite").parquet(out("profile_date_formats"))
     profile_category_values(raw).write.mode("overwrite").parquet(out("profile_category_values"))
     profile_missing_city(raw).write.mode("overwrite").parquet(out("profile_missing_city"))
-    quarantined_rows(raw).write.mode("overwrite").parquet(out("quarantine"))
-    star = build_star(raw, geo)
+    # Classify once: the quarantine table and the accepted rows both read the staged result.
+    classified = classify(raw).checkpoint(eager=True)
+    (classified.where(F.col("reason").isNotNull())
+     .select("transaction_id", "reason", "date", "units_sold", "unit_price", "category", "customer_id")
+     .write.mode("overwrite").parquet(out("quarantine")))
+    star = build_star(raw, geo, classified)
     found = check_star(star)
     broken = {k: v for k, v in found.items() if v}
     if broken:
@@ -304,13 +320,18 @@ def star_load_job(spark: SparkSession, raw_path: str, geo_path: str, output_path
     return found
 
 
-def load_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Run the star load for ``base``'s feed and return readers over the written tables."""
+def load_star(spark: SparkSession, base: str, with_month: bool = False) -> dict[str, DataFrame]:
+    """Run the star load for ``base``'s feed and return readers over the written tables.
+
+    With ``with_month`` the fact keeps its ``sale_month`` partition column, so
+    filters on it prune partitions.
+    """
     out = work_dir(spark, "star")
     star_load_job(spark, os.path.join(base, "retail_txns.parquet"), os.path.join(base, "store_geo.parquet"), out)
     tables = {name: spark.read.parquet(os.path.join(out, name))
               for name in ("dim_date", "dim_store", "dim_product", "dim_customer")}
-    tables["fact_sales"] = spark.read.parquet(os.path.join(out, "fact_sales")).select(*FACT_COLUMNS)
+    fact = spark.read.parquet(os.path.join(out, "fact_sales"))
+    tables["fact_sales"] = fact.select(*FACT_COLUMNS, *(["sale_month"] if with_month else []))
     return tables
 
 
@@ -329,7 +350,7 @@ def _loaded_dates(spark: SparkSession, log_path: str) -> set:
 
 
 def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, max_dates: int | None = None,
-                        dates_per_write: int = 31) -> int:
+                        dates_per_write: int = 92) -> int:
     """Load accepted sales by sale date, in ascending date order, into ``fact_by_date``.
 
     Each sale date is its own partition.  Pending dates are written in ascending

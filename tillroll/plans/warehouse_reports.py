@@ -12,7 +12,7 @@ assignment is needed on the report path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from tillroll.functions.dates import date_key
 from tillroll.functions.money import half_up_quotient
 from tillroll.functions.text import canonical_category
 from tillroll.operators import constraints as C
+from tillroll.operators.tables import period_change, top_k, union_all
 from tillroll.plans import warehouse as W
 from tillroll.sources.tables import read_table
 
@@ -114,20 +115,17 @@ def star_fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def star_row_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Row count of each written star table, stacked."""
-    star = W.load_star(spark, base)
-    parts = [star[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-             for t in ("dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row count of each star table after the load (keys assigned and staged), stacked."""
+    star = W.build_star(_raw(spark, base), _geo(spark, base))
+    return union_all(*[star[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
+                       for t in ("dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales")])
 
 
 def facts_in_date_key_range(spark: SparkSession, base: str, lo: int = 20230101, hi: int = 20230331) -> DataFrame:
     """Fact rows with ``lo <= date_key <= hi``; the month partitions outside the range are skipped."""
-    fact = W.load_star(spark, base)["fact_sales"]
-    return fact.where(F.col("date_key").between(lo, hi)).select(
+    fact = W.load_star(spark, base, with_month=True)["fact_sales"]
+    months = F.col("sale_month").between(lo // 100, hi // 100)
+    return fact.where(months & F.col("date_key").between(lo, hi)).select(
         "transaction_id", "date_key", "store_key", "total_sale_amount")
 
 
@@ -194,7 +192,7 @@ def top_stores(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
     return (t.select("store_name", "city", "region", "total_revenue", "total_transactions",
                      half_up_quotient(F.col("total_revenue"), F.col("total_transactions"), 2, precision=24)
                      .alias("avg_basket_value"), "total_units_sold")
-            .orderBy(F.desc("total_revenue"), "store_name").limit(k))
+            .transform(lambda d: top_k(d, k, [F.desc("total_revenue"), F.asc("store_name")])))
 
 
 def top_stores_with_ties(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
@@ -203,8 +201,8 @@ def top_stores_with_ties(spark: SparkSession, base: str, k: int = 2) -> DataFram
     Ranking runs over one row per store, a small aggregate.
     """
     t = _store_totals(spark, base)
-    ranked = t.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("total_revenue"))).cast("int"))
-    return (ranked.where(F.col("revenue_rank") <= k)
+    ranked = top_k(t, k, [F.desc("total_revenue")], ties="rank", rank_col="revenue_rank")
+    return (ranked
             .select("store_name", "city", "region", "total_revenue", "total_transactions", "revenue_rank")
             .orderBy("revenue_rank", "store_name"))
 
@@ -217,18 +215,12 @@ def _monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _period_change(monthly: DataFrame, within_year: bool) -> DataFrame:
-    w = Window.orderBy("year", "month_number")
-    if within_year:
-        w = Window.partitionBy("year").orderBy("month_number")
-    prev = F.lag("current_revenue", 1).over(w)
-    out = monthly.withColumn("prev_month_revenue", prev.cast(REVENUE))
-    change = (F.col("current_revenue") - F.col("prev_month_revenue")).cast(T.DecimalType(25, 2))
-    out = out.withColumn("mom_change_amount", change)
-    pct = half_up_quotient(F.col("mom_change_amount") * 100, F.col("prev_month_revenue"), 2, num_scale=2,
-                           den_scale=2, precision=38)
-    return (out.withColumn("mom_change_pct", pct)
-            .select("year", _month_name().alias("month_name"), "current_revenue", "current_units",
-                    "prev_month_revenue", "mom_change_amount", "mom_change_pct", "month_number")
+    changed = period_change(monthly, "current_revenue", ["year", "month_number"],
+                            partition_by=["year"] if within_year else None, prefix="prev_")
+    return (changed.select("year", _month_name().alias("month_name"), "current_revenue", "current_units",
+                           F.col("prev_current_revenue").alias("prev_month_revenue"),
+                           F.col("change_amount").alias("mom_change_amount"),
+                           F.col("change_pct").alias("mom_change_pct"), "month_number")
             .orderBy("year", "month_number").drop("month_number"))
 
 
