@@ -64,14 +64,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``tillroll`` importable in Python workers (for pandas UDFs), once per application.
+    """Make ``tillroll`` importable in local-mode Python workers (for pandas UDFs), once per application.
 
-    Where the package is installed on every executor this is harmless; otherwise the
-    package is zipped on the driver and distributed with ``addPyFile``.
+    Local workers may start in a folder where the package is not importable; the
+    package is zipped and added with ``addPyFile``.  On a cluster the package is
+    expected to be installed on the executors or passed with ``--py-files``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     import zipfile
 
