@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of white space: space, tab, line feed, carriage return,
-# form feed and vertical tab (Java's \s).
-_EDGE_WS = r"^\s+|\s+$"
+# The white-space characters trimmed from values: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (not only spaces, unlike ``trim``)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove surrounding white space (all six characters above, not only spaces)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -68,10 +68,14 @@ def clean_categories(raw: DataFrame) -> DataFrame:
 
 
 def store_city_map(raw: DataFrame) -> DataFrame:
-    """Per store: ``known_cities`` (distinct non-blank trimmed cities) and ``city`` when exactly one."""
-    return (raw.groupBy("store_name")
-            .agg(F.count_distinct(blank_to_null(F.col("store_city"))).alias("known_cities"),
-                 F.min(blank_to_null(F.col("store_city"))).alias("_any"))
+    """Per store: ``known_cities`` (distinct non-blank trimmed cities) and ``city`` when exactly one.
+
+    Distinct (store, city) pairs are found first with a hash aggregation; the
+    per-store count and pick then run over those few pairs.
+    """
+    pairs = raw.select("store_name", blank_to_null(F.col("store_city")).alias("_c")).distinct()
+    return (pairs.groupBy("store_name")
+            .agg(F.count("_c").alias("known_cities"), F.min("_c").alias("_any"))
             .select("store_name", F.col("known_cities").cast("bigint"),
                     F.when(F.col("known_cities") == 1, F.col("_any")).alias("city")))
 

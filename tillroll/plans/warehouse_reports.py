@@ -164,7 +164,7 @@ def _product_categories(product_months: DataFrame) -> DataFrame:
 
 def monthly_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, units and mean transaction value per category and calendar month."""
-    pm = _product_months(_accepted(spark, base))
+    pm = _product_months(_accepted(spark, base)).checkpoint(eager=True)
     agg = (pm.join(_product_categories(pm), "product_name")
            .groupBy("year", "month_number", "category")
            .agg(F.sum("_rev").cast(REVENUE).alias("total_revenue"),
@@ -177,7 +177,9 @@ def monthly_category(spark: SparkSession, base: str) -> DataFrame:
 
 def _store_totals(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
-    counts = W.store_city_counts(W.accepted_rows(raw))
+    # One small aggregate feeds the totals, the store list and the city vote; it is
+    # staged so the feed is classified once instead of once per use.
+    counts = W.store_city_counts(W.accepted_rows(raw)).checkpoint(eager=True)
     totals = counts.groupBy("store_name").agg(
         F.sum("_rev").cast(REVENUE).alias("total_revenue"),
         F.sum("_n").alias("total_transactions"),
@@ -238,7 +240,7 @@ def month_over_month_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, base: str) -> DataFrame:
-    pm = _product_months(_accepted(spark, base))
+    pm = _product_months(_accepted(spark, base)).checkpoint(eager=True)
     return (pm.join(_product_categories(pm), "product_name").groupBy("category")
             .agg(F.sum("_rev").cast(REVENUE).alias("gross_revenue"), F.sum("_units").cast("bigint").alias("total_units"))
             .orderBy(F.desc("gross_revenue"), "category"))
