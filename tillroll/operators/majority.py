@@ -41,17 +41,21 @@ def majority_value(df: DataFrame, keys: list[str], value: Column | str, name: st
 def majority_columns(df: DataFrame, key: str, columns: dict[str, Column], ties: str = "smallest") -> DataFrame:
     """Majority value of several attributes per key, one row per distinct key.
 
-    ``columns`` maps output names to value expressions; keys without any value for an
-    attribute get null for it.  Each attribute is counted in one pass over
-    ``(key, attribute, value)`` triples, so the input is scanned once.
+    ``columns`` maps output names to value expressions (ties go to the smallest
+    value); keys without any value for an attribute get null for it.  Each
+    attribute is counted in one pass over ``(key, attribute, value)`` triples, so
+    the input is scanned once; null values are counted too but lose every vote, so
+    every key keeps its row without a separate key list.
     """
+    if ties != "smallest":
+        raise ValueError("majority_columns breaks ties to the smallest value")
     names = list(columns)
     stacked = df.select(
         F.col(key),
         F.explode(F.array(*[F.struct(F.lit(n).alias("attr"), columns[n].cast("string").alias("val"))
                              for n in names])).alias("_kv"),
     ).select(key, F.col("_kv.attr").alias("_attr"), F.col("_kv.val").alias("_val"))
-    best = majority_value(stacked, [key, "_attr"], "_val", "_best", ties=ties)
-    pivot = best.groupBy(key).pivot("_attr", names).agg(F.first("_best"))
-    keys = df.select(key).distinct()
-    return keys.join(pivot, key, "left").select(key, *names)
+    counted = stacked.groupBy(key, "_attr", "_val").agg(F.count(F.lit(1)).alias("_n"))
+    vote = F.struct(F.col("_val").isNull().alias("missing"), (-F.col("_n")).alias("n"), F.col("_val").alias("v"))
+    best = counted.groupBy(key, "_attr").agg(F.min_by("_val", vote).alias("_best"))
+    return best.groupBy(key).pivot("_attr", names).agg(F.first("_best")).select(key, *names)

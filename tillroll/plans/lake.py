@@ -72,18 +72,19 @@ def cross_format_lines_files(spark: SparkSession, customers_csv: str, orders_jso
                               read_parquet(spark, lines_parquet, LAKE_ORDER_LINES))
 
 
-def busiest_customer_city(customers: DataFrame) -> str | None:
-    """The city with the most customers (ties to the smallest name)."""
-    row = (customers.where(F.col("city").isNotNull()).groupBy("city").count()
-           .orderBy(F.desc("count"), "city").first())
-    return row[0] if row else None
+def busiest_customer_city(customers: DataFrame) -> DataFrame:
+    """One-row frame: the city with the most customers (ties to the smallest name)."""
+    counts = customers.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.min_by("city", F.struct((-F.col("_n")).alias("n"), F.col("city").alias("c"))).alias("city"))
 
 
 def city_products(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
     """Distinct products bought by customers of ``city`` (default: the city with most customers)."""
     customers = read_table(spark, base, "lake_customers")
-    city = busiest_customer_city(customers) if city is None else city
-    local = customers.where(F.col("city") == F.lit(city))
+    if city is None:
+        local = customers.join(busiest_customer_city(customers), "city")
+    else:
+        local = customers.where(F.col("city") == F.lit(city))
     v = valid_lines(local, read_table(spark, base, "lake_orders"), read_table(spark, base, "lake_order_lines"))
     return (v.select("customer_name", "city", "product_id", "product_name", "category", "unit_price").distinct()
             .orderBy("customer_name", "product_name", "product_id", "unit_price"))

@@ -25,26 +25,30 @@ def _flat(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "flat_orders")
 
 
-def busiest_city(customers: DataFrame) -> str | None:
-    """The resolved city with the most customers (ties to the smallest name)."""
-    row = (customers.where(F.col("customer_city").isNotNull()).groupBy("customer_city").count()
-           .orderBy(F.desc("count"), "customer_city").first())
-    return row[0] if row else None
+def busiest_city(customers: DataFrame) -> DataFrame:
+    """One-row frame: the resolved city with the most customers (ties to the smallest name)."""
+    counts = customers.where(F.col("customer_city").isNotNull()).groupBy("customer_city").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.min_by("customer_city", F.struct((-F.col("_n")).alias("n"), F.col("customer_city").alias("c")))
+                      .alias("customer_city"))
 
 
 def city_customer_value(spark: SparkSession, base: str, city: str | None = None) -> DataFrame:
     """Every resolved customer of ``city`` with the total value of their valid orders (0.00 if none).
 
-    When no city is given, the city with the most customers is reported.
+    When no city is given, the city with the most customers is reported; it is
+    chosen inside the same plan, without a separate job.
     """
     flat = _flat(spark, base)
     customers = resolve_customers(flat)
-    city = busiest_city(customers) if city is None else city
+    if city is None:
+        local = customers.join(busiest_city(customers), "customer_city")
+    else:
+        local = customers.where(F.col("customer_city") == F.lit(city))
     orders = valid_orders(flat)
     totals = orders.groupBy("customer_id").agg(F.sum(F.col("quantity") * F.col("order_unit_price")).alias("_total"))
     return (
-        customers.where(F.col("customer_city") == F.lit(city))
-        .join(totals, "customer_id", "left")
+        local.join(totals, "customer_id", "left")
         .select("customer_id", "customer_name", "customer_email",
                 F.coalesce(F.col("_total"), F.lit(Decimal("0.00"))).cast("decimal(31,2)").alias("total_order_value"))
         .orderBy(F.desc("total_order_value"), "customer_id")
