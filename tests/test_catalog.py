@@ -60,3 +60,13 @@ def test_layout_prunes_other_categories(spark, odd):
     assert one.count() == docs.where(F.col("category") == "Groceries").count()
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(category" in plan and "= Groceries)" in plan
+
+
+def test_filters_reach_the_scan(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "product_docs.parquet"))
+    plan = catalog.priced_above(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(category,Electronics)" in plan
+    assert "GreaterThan(price.a" in plan            # nested predicate pushed (the plan text is abbreviated)
+    # Only the needed columns are read; descriptions, images and specifications are pruned.
+    assert "ReadSchema: struct<sku:string,category:string,name:string,brand:string,price:struct<amount:bigint" in plan
+    assert "description" not in plan.split("ReadSchema")[1]

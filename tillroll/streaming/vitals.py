@@ -116,10 +116,16 @@ def downsample_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 
 def late_readings(query) -> int:
-    """Total readings dropped as late over the progress reports of a downsample query."""
+    """Total readings dropped as late, summed over the query's retained progress reports.
+
+    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` reports;
+    raise it for long runs, or read the metric from a query listener.
+    """
     total = 0
-    for p in query.recentProgress:
-        total += int(p.observedMetrics.get("late_readings", {}).get("late_readings", 0) or 0) if p.observedMetrics else 0
+    for progress in query.recentProgress:
+        row = (progress.observedMetrics or {}).get("late_readings")
+        if row is not None:
+            total += int(row["late_readings"] or 0)
     return total
 
 
