@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import lake, normalize, relational, vitals, warehouse_reports
+from tillroll.plans import lake, normalize, relational, vitals, warehouse, warehouse_reports
 
 CASES = [
     (normalize.customers_table, normalize.RESOLVED_CUSTOMERS_SQL),
@@ -54,6 +54,11 @@ CASES = [
     (warehouse_reports.top_stores, warehouse_reports.TOP_STORES_SQL),
     (warehouse_reports.top_stores_with_ties, warehouse_reports.TOP_STORES_WITH_TIES_SQL),
     (warehouse_reports.store_region_revenue, warehouse_reports.STORE_REGION_REVENUE_SQL),
+    (warehouse_reports.star_fact, warehouse_reports.STAR_FACT_SQL),
+    (warehouse_reports.facts_in_date_key_range, warehouse_reports.FACTS_IN_DATE_KEY_RANGE_SQL),
+    (warehouse_reports.star_row_counts, warehouse_reports.STAR_ROW_COUNTS_SQL),
+    (warehouse_reports.feed_null_counts, warehouse_reports.FEED_NULL_COUNTS_SQL),
+    (warehouse.daily_fact_load, warehouse_reports.DAILY_FACTS_SQL),
     (vitals.time_range_scan, vitals.READINGS_TIME_RANGE_SQL),
     (vitals.downsample_readings, vitals.HOURLY_READINGS_SQL),
     (vitals.nightly_summary_extract, vitals.DAILY_WARD_SUMMARY_SQL),

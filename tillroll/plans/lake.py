@@ -305,3 +305,13 @@ SELECT customer_id, CAST(row_number() OVER (ORDER BY signup_date NULLS FIRST, cu
        AS customer_key
 FROM lake_customers
 """
+
+CUSTOMER_FILE_SQL = "SELECT customer_id, name, city, signup_date, email FROM lake_customers"
+
+ORDER_FILES_SQL = "SELECT order_id, customer_id, order_date, status, total_amount, num_items FROM lake_orders"
+
+ORDER_VERSIONS_SQL = """
+SELECT order_id, customer_id, order_date, status, total_amount,
+       CASE WHEN order_date IS NULL OR order_date < '2024-01-01' THEN NULL ELSE num_items END AS num_items
+FROM lake_orders
+"""

@@ -515,3 +515,62 @@ SELECT CAST(row_number() OVER (ORDER BY store_name) AS BIGINT) AS store_key,
        store_name, city, state, region
 FROM ({_STORE_ATTRIBUTES_SQL})
 """
+
+_STAR_FACT_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL}),
+st AS (SELECT store_name, row_number() OVER (ORDER BY store_name) AS store_key FROM (SELECT DISTINCT store_name FROM a)),
+pr AS (SELECT product_name, row_number() OVER (ORDER BY product_name) AS product_key
+       FROM (SELECT DISTINCT product_name FROM a)),
+cu AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS customer_key
+       FROM (SELECT DISTINCT customer_id FROM a)),
+f AS (SELECT transaction_id, CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_key,
+             store_name, product_name, customer_id, units_sold, unit_price AS unit_price_at_sale,
+             CAST(units_sold * unit_price AS DECIMAL(14, 2)) AS total_sale_amount,
+             CAST(0 AS DECIMAL(14, 2)) AS discount_amount,
+             CAST(units_sold * unit_price AS DECIMAL(14, 2)) AS net_sale_amount
+      FROM a)
+SELECT CAST(row_number() OVER (ORDER BY f.date_key, f.transaction_id) AS BIGINT) AS sale_id, f.transaction_id, f.date_key,
+       CAST(st.store_key AS BIGINT) AS store_key, CAST(pr.product_key AS BIGINT) AS product_key,
+       CAST(cu.customer_key AS BIGINT) AS customer_key, f.units_sold, f.unit_price_at_sale, f.total_sale_amount,
+       f.discount_amount, f.net_sale_amount
+FROM f JOIN st USING (store_name) JOIN pr USING (product_name) JOIN cu USING (customer_id)
+"""
+
+STAR_FACT_SQL = _STAR_FACT_SQL
+
+FACTS_IN_DATE_KEY_RANGE_SQL = f"""
+SELECT transaction_id, date_key, store_key, total_sale_amount FROM ({_STAR_FACT_SQL})
+WHERE date_key BETWEEN 20230101 AND 20230331
+"""
+
+STAR_ROW_COUNTS_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT * FROM (VALUES
+  ('dim_date', (SELECT count(DISTINCT sale_date) FROM a)),
+  ('dim_store', (SELECT count(DISTINCT store_name) FROM a)),
+  ('dim_product', (SELECT count(DISTINCT product_name) FROM a)),
+  ('dim_customer', (SELECT count(DISTINCT customer_id) FROM a)),
+  ('fact_sales', (SELECT count(*) FROM a))) t(table_name, row_count)
+"""
+
+DAILY_FACTS_SQL = f"""
+SELECT transaction_id, CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_key,
+       store_name, product_name, customer_id, units_sold, unit_price AS unit_price_at_sale,
+       CAST(units_sold * unit_price AS DECIMAL(14, 2)) AS total_sale_amount, CAST(0 AS DECIMAL(14, 2)) AS discount_amount,
+       CAST(units_sold * unit_price AS DECIMAL(14, 2)) AS net_sale_amount
+FROM ({_ACCEPTED_SQL})
+"""
+
+FEED_NULL_COUNTS_SQL = """
+SELECT * FROM (VALUES
+  ('transaction_id', (SELECT count(*) FILTER (WHERE transaction_id IS NULL) FROM retail_txns)),
+  ('date', (SELECT count(*) FILTER (WHERE date IS NULL) FROM retail_txns)),
+  ('store_name', (SELECT count(*) FILTER (WHERE store_name IS NULL) FROM retail_txns)),
+  ('store_city', (SELECT count(*) FILTER (WHERE store_city IS NULL) FROM retail_txns)),
+  ('product_name', (SELECT count(*) FILTER (WHERE product_name IS NULL) FROM retail_txns)),
+  ('category', (SELECT count(*) FILTER (WHERE category IS NULL) FROM retail_txns)),
+  ('units_sold', (SELECT count(*) FILTER (WHERE units_sold IS NULL) FROM retail_txns)),
+  ('unit_price', (SELECT count(*) FILTER (WHERE unit_price IS NULL) FROM retail_txns)),
+  ('customer_id', (SELECT count(*) FILTER (WHERE customer_id IS NULL) FROM retail_txns))
+) t(column_name, null_rows)
+"""
