@@ -59,6 +59,9 @@ CASES = [
     (warehouse_reports.star_row_counts, warehouse_reports.STAR_ROW_COUNTS_SQL),
     (warehouse_reports.feed_null_counts, warehouse_reports.FEED_NULL_COUNTS_SQL),
     (warehouse.daily_fact_load, warehouse_reports.DAILY_FACTS_SQL),
+    (warehouse_reports.weekday_revenue, warehouse_reports.WEEKDAY_REVENUE_SQL),
+    (lake.status_summary, lake.STATUS_SUMMARY_SQL),
+    (relational.category_sales, relational.CATEGORY_SALES_SQL),
     (vitals.time_range_scan, vitals.READINGS_TIME_RANGE_SQL),
     (vitals.downsample_readings, vitals.HOURLY_READINGS_SQL),
     (vitals.nightly_summary_extract, vitals.DAILY_WARD_SUMMARY_SQL),

@@ -315,3 +315,12 @@ SELECT order_id, customer_id, order_date, status, total_amount,
        CASE WHEN order_date IS NULL OR order_date < '2024-01-01' THEN NULL ELSE num_items END AS num_items
 FROM lake_orders
 """
+
+STATUS_SUMMARY_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n, sum(total_price) AS v FROM (SELECT DISTINCT * FROM lake_order_lines)
+           GROUP BY order_id)
+SELECT o.status, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT o.customer_id) AS BIGINT) AS customers,
+       CAST(sum(o.total_amount) AS BIGINT) AS stored_value, CAST(coalesce(sum(l.n), 0) AS BIGINT) AS line_items,
+       sum(l.v) AS line_value
+FROM lake_orders o LEFT JOIN l USING (order_id) GROUP BY o.status ORDER BY orders DESC, o.status
+"""

@@ -263,3 +263,10 @@ SELECT customer_email, CAST(count(*) AS BIGINT) AS n_rows FROM ({RESOLVED_CUSTOM
 WHERE customer_email IS NOT NULL GROUP BY customer_email HAVING count(*) > 1
 """
 
+
+CATEGORY_SALES_SQL = f"""
+SELECT p.category_name, CAST(count(*) AS BIGINT) AS orders, CAST(sum(v.quantity) AS BIGINT) AS units,
+       CAST(sum(v.quantity * v.order_unit_price) AS DECIMAL(31, 2)) AS order_value
+FROM ({NORMALIZED_ORDERS_SQL}) v LEFT JOIN ({RESOLVED_PRODUCTS_SQL}) p USING (product_id)
+GROUP BY p.category_name ORDER BY order_value DESC, p.category_name
+"""

@@ -574,3 +574,10 @@ SELECT * FROM (VALUES
   ('customer_id', (SELECT count(*) FILTER (WHERE customer_id IS NULL) FROM retail_txns))
 ) t(column_name, null_rows)
 """
+
+WEEKDAY_REVENUE_SQL = f"""
+SELECT dayname(sale_date) AS day_name, dayofweek(sale_date) IN (0, 6) AS is_weekend,
+       CAST(sum(units_sold * unit_price) AS DECIMAL(24, 2)) AS total_revenue,
+       CAST(sum(units_sold) AS BIGINT) AS total_units, CAST(count(*) AS BIGINT) AS total_transactions
+FROM ({_ACCEPTED_SQL}) GROUP BY dayofweek(sale_date), dayname(sale_date) ORDER BY dayofweek(sale_date)
+"""
