@@ -54,3 +54,17 @@ def test_first_copies_keep_earliest_arrival(spark):
     firsts = {r.reading_id: r.value for r in V.first_copies(df).collect()}
     assert firsts == {1: None, 2: -1.0, 3: 95.0}
     assert [r.reading_id for r in V.valid_readings(df).collect()] == [3]
+
+
+def test_time_range_reads_only_its_dates(spark, odd, tmp_path):
+    path = str(tmp_path / "by_event_date")
+    V.store_by_event_date(read_table(spark, odd, "vital_readings"), path)
+    start, end = dt.datetime(2024, 3, 10, tzinfo=UTC), dt.datetime(2024, 3, 11, tzinfo=UTC)
+    df = V.read_time_range(spark, path, start, end)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    files = {r[0].split("event_date=")[1].split("/")[0] for r in df.selectExpr("input_file_name()").distinct().collect()}
+    assert files <= {"2024-03-10", "2024-03-11"}
+    pdf = pd.read_parquet(os.path.join(odd, "vital_readings.parquet"))
+    want = ((pdf.event_ts >= pd.Timestamp(start)) & (pdf.event_ts < pd.Timestamp(end))).sum()
+    assert df.count() == want
