@@ -6,9 +6,12 @@ nor repeats output.
 
 * ``dedupe_stream`` and ``enrich_stream`` deliver every reading once: in each
   micro-batch the earliest copy per reading_id is kept and ids already delivered
-  by earlier batches are dropped.  Each batch's output goes to its own
-  ``batch_epoch`` partition with dynamic overwrite, so a replayed batch replaces
-  exactly its own output.
+  by earlier batches are dropped, looked up in an index of delivered ids
+  partitioned by id range.  Each batch's output goes to its own ``batch_epoch``
+  partition with dynamic overwrite, so a replayed batch replaces exactly its own
+  output.  (Structured Streaming's own de-duplication keeps an arbitrary copy
+  within a micro-batch, and streams cannot be sorted before it, so it cannot
+  guarantee the earliest copy.)
 * ``downsample_stream`` aggregates 5-minute event-time windows with two chained
   stateful aggregations: the first keeps one row per reading (the earliest copy),
   the second aggregates readings per window.  A reading counts when it arrived
@@ -37,22 +40,43 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _deliver_once(sink: str, transform=None):
-    """foreachBatch function: earliest copy per id, minus ids delivered by earlier batches."""
+# Width of the reading-id ranges that partition the delivered-id index.
+ID_RANGE = 1_000_000
+
+
+def _deliver_once(sink: str, transform=None, id_range: int = ID_RANGE):
+    """foreachBatch function: earliest copy per id, minus ids delivered by earlier batches.
+
+    Delivered ids are also appended to an index beside the output
+    (``<sink>/_delivered_ids``), partitioned by id range.  A batch looks up only
+    the ranges its own ids fall in, so when ids grow with time the lookup reads
+    recent ranges (plus the few old ranges of late re-sends) instead of the whole
+    history.  Entries from a replayed batch are ignored by the ``batch_epoch``
+    filter, so a replay neither loses nor repeats readings.
+    """
+    index = sink.rstrip("/") + "/_delivered_ids"
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         cols = batch.columns
         first = (batch.groupBy("reading_id").agg(F.min_by(F.struct(*cols), F.col("ingest_ts")).alias("_r"))
-                 .select("_r.*"))
-        if _path_exists(spark, sink):
-            delivered = (spark.read.parquet(sink).where(F.col("batch_epoch") < F.lit(epoch))
+                 .select("_r.*")
+                 .withColumn("id_range", F.call_function("div", F.col("reading_id"), F.lit(id_range))))
+        if _path_exists(spark, index):
+            # The id ranges touched by one micro-batch: a short list of numbers.
+            touched = [r[0] for r in first.select("id_range").distinct().collect()]
+            delivered = (spark.read.parquet(index)
+                         .where(F.col("id_range").isin(touched) & (F.col("batch_epoch") < F.lit(epoch)))
                          .select("reading_id"))
             first = first.join(delivered, "reading_id", "left_anti")
-        out = transform(first) if transform else first
+        first = first.persist()
+        out = transform(first.drop("id_range")) if transform else first.drop("id_range")
         (out.withColumn("batch_epoch", F.lit(epoch).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_epoch").parquet(sink))
+        (first.select("reading_id", "id_range", F.lit(epoch).cast("long").alias("batch_epoch"))
+         .write.mode("append").partitionBy("id_range").parquet(index))
+        first.unpersist()
 
     return run
 
