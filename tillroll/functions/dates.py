@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import strip_ws
 
 # The three raw date layouts of the point-of-sale feed, tried in this order.  Each
-# entry is (label, shape, year/month/day group numbers); day and month may have one
-# or two digits, the year always four.
+# entry is (label, shape, parse pattern); day and month may have one or two
+# digits, the year always four.
 DATE_FORMATS = [
-    ("YYYY-MM-DD", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3)),
-    ("DD-MM-YYYY", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", (3, 2, 1)),
-    ("DD/MM/YYYY", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1)),
+    ("YYYY-MM-DD", r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    ("DD-MM-YYYY", r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy"),
+    ("DD/MM/YYYY", r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
 ]
 
 
-def _parse_with(value: Column, shape: str, groups: tuple[int, int, int]) -> Column:
-    y, m, d = (F.regexp_extract(value, shape, g) for g in groups)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    # try_to_date is strict: impossible dates such as 2023-02-31 give null.
-    return F.when(value.rlike(shape), F.try_to_date(iso, "yyyy-MM-dd"))
+def _parse_with(value: Column, shape: str, pattern: str) -> Column:
+    # The shape check fixes the digit counts; try_to_date is strict, so impossible
+    # dates such as 31/02/2023 give null.
+    return F.when(value.rlike(shape), F.try_to_date(value, pattern))
 
 
 def parse_date_multi(c: Column, formats=DATE_FORMATS) -> Column:
     """Parse text in the first listed layout that names a real date; null otherwise."""
     value = strip_ws(c)
-    return F.coalesce(*[_parse_with(value, shape, groups) for _, shape, groups in formats])
+    return F.coalesce(*[_parse_with(value, shape, pattern) for _, shape, pattern in formats])
 
 
 def date_format_label(c: Column, formats=DATE_FORMATS) -> Column:
     """Label of the first layout that parses the text to a real date; null if none does."""
     value = strip_ws(c)
     out = F.lit(None).cast("string")
-    for label, shape, groups in reversed(formats):
-        out = F.when(_parse_with(value, shape, groups).isNotNull(), F.lit(label)).otherwise(out)
+    for label, shape, pattern in reversed(formats):
+        out = F.when(_parse_with(value, shape, pattern).isNotNull(), F.lit(label)).otherwise(out)
     return out
 
 
