@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillroll.operators.documents import json_path_string, ordered_insert, set_on_first_match
 from tillroll.session import work_dir
 from tillroll.sources.files import write_partitioned
-from tillroll.sources.tables import PRODUCT_DOCS, read_table
+from tillroll.sources.tables import PRODUCT_DOCS
 
 PROMO = T.StructType([
     T.StructField("discount_percent", T.IntegerType()), T.StructField("label", T.StringType()),

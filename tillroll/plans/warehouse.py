@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import DATE_FORMATS, date_format_label, date_key, parse_date_multi
-from tillroll.functions.money import half_up_quotient
-from tillroll.functions.text import blank_to_null, canonical_category, is_blank, strip_ws
+from tillroll.functions.text import blank_to_null, canonical_category, is_blank
 from tillroll.operators import constraints as C
 from tillroll.operators.keys import assign_keys
-from tillroll.operators.majority import majority_value
 from tillroll.operators.profiling import label_shares, missing_by, value_counts
 from tillroll.operators.tables import apply_defaults
 from tillroll.session import work_dir

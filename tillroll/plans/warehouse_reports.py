@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.dates import date_key
 from tillroll.functions.money import half_up_quotient
 from tillroll.functions.text import canonical_category
 from tillroll.operators import constraints as C
