@@ -38,3 +38,16 @@ def test_constraint_checks_find_planted_violations(spark):
     assert sorted(r.qty for r in bad.collect()) == [-1, 0]
     lengths = {r.column_name: r.violating_rows for r in C.length_violations(df, {"order_id": 1, "customer_id": 2}).collect()}
     assert lengths == {"order_id": 3, "customer_id": 0}
+
+
+def test_rank_within_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from tillroll.operators.keys import rank_within
+
+    rows = [(g, i, (i * 7919) % 101) for g in ("a", "b", "c") for i in range(300 if g == "a" else 17)]
+    df = spark.createDataFrame(rows, "g string, id int, score int")
+    mine = {(r.g, r.id): r.pos for r in rank_within(df, "g", [F.desc("score"), F.asc("id")], "pos", partitions=7).collect()}
+    w = Window.partitionBy("g").orderBy(F.desc("score"), F.asc("id"))
+    want = {(r.g, r.id): r.pos for r in df.withColumn("pos", F.row_number().over(w)).collect()}
+    assert mine == want

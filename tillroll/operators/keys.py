@@ -56,3 +56,36 @@ def continue_keys(new_rows: DataFrame, existing: DataFrame, key: str, order_by:
     """Key rows not yet keyed, continuing after the largest key in ``existing``."""
     top = existing.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
     return assign_keys(new_rows, order_by, key, start=int(top))
+
+
+def rank_within(df: DataFrame, group: str, order_by: list[Column | str], name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its ``group`` in ``order_by`` order.
+
+    Equivalent to ``row_number()`` over a window partitioned by ``group``, but a
+    large group is not gathered into one task: rows are range-partitioned on
+    (group, order) so a group may span many partitions, numbered inside each, and
+    shifted by the row counts of the group's earlier partitions.  ``order_by``
+    must be a total order within a group for reproducible positions.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    order = [F.col(group).asc_nulls_first(), *_order_columns(order_by)]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    # One row per (partition, group) piece: its first id, its size and the rows of
+    # the same group in earlier partitions.
+    pieces = numbered.groupBy("_pid", group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_pid", group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return (
+        numbered.join(offsets, ["_pid", group])
+        .withColumn(name, (F.col("_off") + (F.col("_mid") - F.col("_first")) + 1).cast("int"))
+        .drop("_pid", "_mid", "_first", "_off")
+    )
