@@ -40,3 +40,16 @@ def test_product_dimension_takes_latest_accepted_row(spark, odd):
     names = sorted(dim)
     assert [dim[n].product_key for n in names] == list(range(1, len(names) + 1))
     assert dim[names[0]].product_id == "PRD001"
+
+
+def test_upsert_keeps_keys_and_appends_new_stores(spark):
+    existing = spark.createDataFrame([(1, "B store", "X", "s1", "East"), (2, "D store", "Y", "s2", "West")],
+                                     "store_key bigint, store_name string, city string, state string, region string")
+    staged = spark.createDataFrame([("B store", "Z", "s9", "North"), ("A store", "X", "s1", "East"),
+                                    ("C store", None, None, None)],
+                                   "store_name string, city string, state string, region string")
+    got = {r.store_name: (r.store_key, r.city, r.region)
+           for r in W.upsert_dimension(existing, staged, "store_name", "store_key", ["city", "state", "region"],
+                                       ["store_name"]).collect()}
+    assert got == {"B store": (1, "Z", "North"), "D store": (2, "Y", "West"), "A store": (3, "X", "East"),
+                   "C store": (4, None, None)}

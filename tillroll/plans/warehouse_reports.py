@@ -580,3 +580,17 @@ SELECT dayname(sale_date) AS day_name, dayofweek(sale_date) IN (0, 6) AS is_week
        CAST(sum(units_sold) AS BIGINT) AS total_units, CAST(count(*) AS BIGINT) AS total_transactions
 FROM ({_ACCEPTED_SQL}) GROUP BY dayofweek(sale_date), dayname(sale_date) ORDER BY dayofweek(sale_date)
 """
+
+STORE_UPSERT_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL}),
+existing AS (SELECT store_name, row_number() OVER (ORDER BY store_name) AS store_key
+             FROM (SELECT DISTINCT store_name FROM a WHERE year(sale_date) = 2023)),
+staged AS ({_STORE_ATTRIBUTES_SQL}),
+added AS (SELECT store_name,
+                 (SELECT coalesce(max(store_key), 0) FROM existing) + row_number() OVER (ORDER BY store_name) AS store_key
+          FROM staged WHERE store_name NOT IN (SELECT store_name FROM existing)),
+keys AS (SELECT * FROM existing UNION ALL SELECT * FROM added)
+SELECT CAST(k.store_key AS BIGINT) AS store_key, printf('STR%03d', k.store_key) AS store_id, k.store_name,
+       s.city, s.state, s.region
+FROM keys k JOIN staged s USING (store_name)
+"""
