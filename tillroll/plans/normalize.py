@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import blank_to_null
 from tillroll.operators import constraints as C
 from tillroll.operators.majority import majority_columns, majority_value
-from tillroll.session import work_dir
+from tillroll.session import run_concurrently, work_dir
 from tillroll.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "customer_id", "product_id", "sales_rep_id", "quantity", "order_unit_price", "order_date"]
@@ -172,13 +172,14 @@ def normalize_job(spark: SparkSession, input_path: str, output_path: str) -> dic
     flat = spark.read.schema(FLAT_ORDERS).parquet(input_path)
     # The distinct export feeds all five tables: stage it once.
     rows = distinct_rows(flat).checkpoint(eager=True)
-    staged = {name: df.checkpoint(eager=True) for name, df in normalize(rows, distinct=True).items()}
+    tables = normalize(rows, distinct=True)
+    staged = run_concurrently({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in tables.items()})
     found = check_schema(staged)
     broken = {k: v for k, v in found.items() if v}
     if broken:
         raise ValueError(f"normalized tables break key constraints: {broken}")
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(os.path.join(output_path, name))
+    run_concurrently({name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(os.path.join(output_path, name)))
+                      for name, df in staged.items()})
     return found
 
 

@@ -22,7 +22,7 @@ from tillroll.operators import constraints as C
 from tillroll.operators.keys import assign_keys
 from tillroll.operators.profiling import label_shares, missing_by, value_counts
 from tillroll.operators.tables import apply_defaults
-from tillroll.session import work_dir
+from tillroll.session import run_concurrently, work_dir
 from tillroll.sources.tables import RETAIL_TXNS, read_table
 
 REVENUE = T.DecimalType(24, 2)
@@ -254,9 +254,12 @@ def build_star(raw: DataFrame, geo: DataFrame, classified: DataFrame | None = No
     """
     classified = classify(raw) if classified is None else classified
     accepted = classified.where(F.col("reason").isNull()).drop("reason").checkpoint(eager=True)
-    stores = dim_store(accepted, raw, geo).checkpoint(eager=True)
-    products = dim_product(accepted).checkpoint(eager=True)
-    customers = dim_customer(accepted).checkpoint(eager=True)
+    dims = run_concurrently({
+        "stores": lambda: dim_store(accepted, raw, geo).checkpoint(eager=True),
+        "products": lambda: dim_product(accepted).checkpoint(eager=True),
+        "customers": lambda: dim_customer(accepted).checkpoint(eager=True),
+    })
+    stores, products, customers = dims["stores"], dims["products"], dims["customers"]
     fact = fact_sales(sale_measures(accepted), stores, products, customers).checkpoint(eager=True)
     return {"dim_date": dim_date(accepted), "dim_store": stores, "dim_product": products,
             "dim_customer": customers, "fact_sales": fact}
@@ -302,9 +305,15 @@ def star_load_job(spark: SparkSession, raw_path: str, geo_path: str, output_path
     def out(name: str) -> str:
         return os.path.join(output_path, name)
 
-    profile_date_formats(raw).write.mode("overwrite").parquet(out("profile_date_formats"))
-    profile_category_values(raw).write.mode("overwrite").parquet(out("profile_category_values"))
-    profile_missing_city(raw).write.mode("overwrite").parquet(out("profile_missing_city"))
+    # The three profiles are independent scans of the feed: write them side by side.
+    run_concurrently({
+        "profile_date_formats": lambda: profile_date_formats(raw).write.mode("overwrite").parquet(
+            out("profile_date_formats")),
+        "profile_category_values": lambda: profile_category_values(raw).write.mode("overwrite").parquet(
+            out("profile_category_values")),
+        "profile_missing_city": lambda: profile_missing_city(raw).write.mode("overwrite").parquet(
+            out("profile_missing_city")),
+    })
     # Classify once: the quarantine table and the accepted rows both read the staged result.
     classified = classify(raw).checkpoint(eager=True)
     (classified.where(F.col("reason").isNotNull())
@@ -315,10 +324,12 @@ def star_load_job(spark: SparkSession, raw_path: str, geo_path: str, output_path
     broken = {k: v for k, v in found.items() if v}
     if broken:
         raise ValueError(f"star tables break constraints: {broken}")
-    for name in ("dim_date", "dim_store", "dim_product", "dim_customer"):
-        star[name].write.mode("overwrite").parquet(out(name))
-    (star["fact_sales"].withColumn("sale_month", F.call_function("div", F.col("date_key"), F.lit(100)).cast("int"))
-     .write.mode("overwrite").partitionBy("sale_month").parquet(out("fact_sales")))
+    writes = {name: (lambda name=name: star[name].write.mode("overwrite").parquet(out(name)))
+              for name in ("dim_date", "dim_store", "dim_product", "dim_customer")}
+    writes["fact_sales"] = lambda: (
+        star["fact_sales"].withColumn("sale_month", F.call_function("div", F.col("date_key"), F.lit(100)).cast("int"))
+        .write.mode("overwrite").partitionBy("sale_month").parquet(out("fact_sales")))
+    run_concurrently(writes)
     return found
 
 

@@ -88,3 +88,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def run_concurrently(actions: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions (callables) from a few driver threads; return their results by name.
+
+    Small independent jobs -- writing several dimension tables, staging several
+    frames -- otherwise run one after another and leave most task slots idle.
+    Spark schedules jobs from different threads side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
