@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_copies, mixing, near_copies, pieces, token_files, toxicity
-from tillroll.llm.common import with_row
+from tillroll.llm import chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, repeats, shards, token_files, toxicity
+from tillroll.llm.common import broadcast_if_small, stored, with_row
 from tillroll.session import work_dir
 
 
@@ -72,3 +72,37 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity_model(spark, docs, folder))
     return scored.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= toxicity.LIMIT).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents in shards of bounded size and read back where each lies."""
+    path = work_dir(spark, "shards")
+    shards.write_shards(_table(spark, folder, "documents"), path)
+    rows = spark.read.parquet(path).select("doc_id", "shard", "n_bytes")
+    totals = stored(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows")))
+    return rows.join(broadcast_if_small(totals), "shard").select("doc_id", "shard", "n_bytes", "shard_bytes", "shard_rows")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and give, per conversation, digests of what the result holds."""
+    read = chat_format.read_chats(chat_format.format_chats(conversations))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    parts = read.select("conv_id", F.size("turns").alias("n"), F.length("text").alias("chars"),
+                        F.struct("window", lines.alias("turns"), F.array_join("learned", "").alias("learned")).alias("part"))
+    whole = parts.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"), F.array_sort(F.collect_list("part")).alias("parts"))
+    learned = F.array_join("parts.learned", "")
+    return whole.select("conv_id", "n_turns", F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+                        F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return posting_lists.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document how many of its bytes earlier documents have already, and a digest of the rest."""
+    marked = repeats.mark_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return marked.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                         (F.size("cuts") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
