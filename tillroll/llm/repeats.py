@@ -25,6 +25,7 @@ LENGTH = 50
 SEED = 20
 SLICE_BYTES = 2 << 20  # text that is hashed at a time
 BUCKET_BYTES = 16 << 20  # text for each bucket of seeds
+NARROW_ROWS = 500_000  # row numbers with a few ranges each that are broadcast at most
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -89,36 +90,64 @@ def _twice(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, np.repeat(several, size)
 
 
+def _pack(values: np.ndarray, low: int = 0) -> bytes:
+    """The bytes of all values from byte ``low`` on, those of one rank side by side, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)[:, low:].T.tobytes()
+
+
+def _unpack(packed: pa.ChunkedArray, kind: type, low: int = 0) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.zeros(0, kind)]
+    for one in packed.to_pylist():
+        planes = np.zeros((len(one) // (width - low), width), np.uint8)
+        planes[:, low:] = np.frombuffer(one, np.uint8).reshape(width - low, -1).T
+        parts.append(planes.view(kind).ravel())
+    return np.concatenate(parts)
+
+
+def _joined(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges in order, those of one row that follow one another as one."""
+    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (first[1:] != last[:-1] + 1)][: len(row)])
+    return row[new], first[new], last[np.r_[new[1:], len(row)][: len(new)] - 1]
+
+
 def _send_seeds(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Seeds by bucket.  What this batch shows to be shared is settled here and sent on once, for other batches."""
+    """Seeds by bucket.  What this batch shows to be shared is settled here; one row sends it on for other batches."""
     for batch in batches:
         found, ids = _all_seeds(batch["text"]), batch["_row"].to_numpy()
-        rows = ids[found["row"]]
-        order, several = _twice(found["hash"], rows)
+        order, several = _twice(found["hash"], found["row"])
         once = np.r_[True, np.diff(found["hash"][order]) != 0][: len(order)]
-        bucket = (found["hash"] % np.uint64(buckets)).astype(np.int64)
-        for settled, chosen in ((True, order[several]), (False, order[once])):
-            chosen = chosen[np.lexsort((chosen, bucket[chosen]))]
-            at = np.searchsorted(bucket[chosen], np.arange(buckets + 1))
-            pieces = [chosen[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-            used = [i for i, p in enumerate(pieces) if len(p)]
+        here = np.sort(order[several])
+        ranges = _joined(*(found[k][here] for k in ("row", "first", "last")))
+        chosen = np.sort(order[once])
+        single = tuple(found[k][chosen] for k in ("row", "first", "last"))
+        for settled, (row, first, last), hashes in ((True, ranges, None), (False, single, found["hash"][chosen])):
+            bucket = row % buckets if settled else (hashes % np.uint64(buckets)).astype(np.int64)
+            by_bucket = np.argsort(bucket, kind="stable")
+            at = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+            pieces = {i: by_bucket[a:b] for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b}
             yield pa.record_batch({
-                "bucket": pa.array(used, pa.int64()), "settled": pa.array([settled] * len(used), pa.bool_()),
-                "hashes": pa.array([b"" if settled else found["hash"][pieces[i]].tobytes() for i in used], pa.binary()),
-                "rows": pa.array([rows[pieces[i]].tobytes() for i in used], pa.binary()),
-                "firsts": pa.array([found["first"][pieces[i]].astype(np.int32).tobytes() for i in used], pa.binary()),
-                "lasts": pa.array([found["last"][pieces[i]].astype(np.int32).tobytes() for i in used], pa.binary()),
+                "bucket": pa.array(list(pieces), pa.int64()), "settled": pa.array([settled] * len(pieces), pa.bool_()),
+                # The upper five bytes tell seeds of one bucket apart well enough to know where to look.
+                "hashes": pa.array([b"" if settled else _pack(hashes[p], 3) for p in pieces.values()], pa.binary()),
+                "rows": pa.array([_pack(ids[row[p]]) for p in pieces.values()], pa.binary()),
+                "firsts": pa.array([_pack(first[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
+                "sizes": pa.array([_pack((last - first)[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
             })
 
 
 def _shared_seeds(table: pa.Table) -> pa.Table:
     """(_row, first, last) of the seeds in one bucket that several documents have."""
-    whole = lambda part, name, kind: np.frombuffer(b"".join(part[name].to_pylist()), kind)
-    parts = [table.filter(table["settled"]), table.filter(pa.compute.invert(table["settled"]))]
-    columns = [{c: whole(p, c, np.int64 if c == "rows" else np.int32) for c in ("rows", "firsts", "lasts")} for p in parts]
-    order, several = _twice(whole(parts[1], "hashes", np.uint64), columns[1]["rows"])
-    chosen = order[several]
-    return pa.table({n: np.concatenate([columns[0][c], columns[1][c][chosen]]) for n, c in (("_row", "rows"), ("first", "firsts"), ("last", "lasts"))})
+    parts = []
+    for settled in (True, False):
+        part = table.filter(pa.compute.equal(table["settled"], settled))
+        row, first, size = _unpack(part["rows"], np.int64), _unpack(part["firsts"], np.int32), _unpack(part["sizes"], np.int32)
+        chosen = slice(None)
+        if not settled:
+            order, several = _twice(_unpack(part["hashes"], np.uint64, 3), row)
+            chosen = order[several]
+        parts.append(pa.table({"_row": row[chosen], "first": first[chosen], "last": (first + size)[chosen]}))
+    return pa.concat_tables(parts)
 
 
 def _merge(firsts: np.ndarray, lasts: np.ndarray) -> list[int]:
@@ -152,10 +181,16 @@ def _send_passages(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
         earliest = np.full(int(code.max(initial=-1)) + 1, NO_ID)
         np.minimum.at(earliest, code, ids[row])
         settled = ids[row] > earliest[code]
-        sent = pa.compute.if_else(pa.array(settled), pa.scalar(None, pa.binary()), texts)
-        yield pa.record_batch({
-            "bucket": pa.array((hashes % np.uint64(buckets)).astype(np.int64)), "_row": pa.array(rows[row]), "_id": pa.array(ids[row]),
-            "first": pa.array(first.astype(np.int32)), "last": pa.array(last.astype(np.int32)), "passage": sent})
+        ranges = _joined(row[settled], first[settled], last[settled])
+        others = row[~settled], first[~settled], last[~settled]
+        sent = texts.filter(pa.array(~settled))
+        for (owner, a, b), bucket, passage in (
+            (ranges, ranges[0] % buckets, pa.nulls(len(ranges[0]), pa.binary())),
+            (others, (hashes[~settled] % np.uint64(buckets)).astype(np.int64), sent),
+        ):
+            yield pa.record_batch({
+                "bucket": pa.array(bucket), "_row": pa.array(rows[owner]), "_id": pa.array(ids[owner]),
+                "first": pa.array(a.astype(np.int32)), "last": pa.array(b.astype(np.int32)), "passage": passage})
 
 
 def _repeats(table: pa.Table) -> pa.Table:
@@ -218,9 +253,9 @@ def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ranges = lambda found, extra: stored(found.groupBy("_row").agg(F.collect_list("first").alias("a"), F.collect_list("last").alias("b"))
                                          .select("_row", merged(extra)("a", "b").alias("spans")))
     sent = texts.select("_row", "text").mapInArrow(
-        lambda batches: _send_seeds(batches, buckets), "bucket bigint, settled boolean, hashes binary, rows binary, firsts binary, lasts binary")
+        lambda batches: _send_seeds(batches, buckets), "bucket bigint, settled boolean, hashes binary, rows binary, firsts binary, sizes binary")
     shared = ranges(sent.groupBy("bucket").applyInArrow(_shared_seeds, "_row bigint, first int, last int"), 1)
-    passages = texts.join(broadcast_if_small(shared), "_row").select("_row", "_id", "text", "spans").mapInArrow(
+    passages = texts.join(broadcast_if_small(shared, NARROW_ROWS), "_row").select("_row", "_id", "text", "spans").mapInArrow(
         lambda batches: _send_passages(batches, buckets), "bucket bigint, _row bigint, _id bigint, first int, last int, passage binary")
     cuts = ranges(passages.groupBy("bucket").applyInArrow(_repeats, "_row bigint, first int, last int"), LENGTH)
 
@@ -232,5 +267,5 @@ def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
         return pa.array(kept, pa.binary())
 
-    found = docs.join(broadcast_if_small(cuts.withColumnRenamed("spans", "cuts")), "_row", "left").drop("_row")
+    found = docs.join(broadcast_if_small(cuts.withColumnRenamed("spans", "cuts"), NARROW_ROWS), "_row", "left").drop("_row")
     return found.withColumn("cuts", F.coalesce("cuts", F.array().cast("array<int>"))).withColumn("kept", rest(F.col(text), F.col("cuts")))
