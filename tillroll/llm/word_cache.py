@@ -13,7 +13,7 @@ class WordCache(dict):
     while rare ones leave, in bounded memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], size: int = 250_000):
+    def __init__(self, encode: Callable[[str], bytes], size: int = 500_000):
         super().__init__()
         self._encode, self._size, self._old = encode, size, {}
 
