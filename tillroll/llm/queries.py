@@ -27,7 +27,7 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
     docs = with_row(_table(spark, folder, "documents").select("doc_id", "source", "text"), "row_no")
     taken = mixing.mix(docs).groupBy("row_no").agg(F.sum(mixing.word_count(F.col("text"))).alias("taken"))
-    sized = docs.select("row_no", "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sized = stored(docs.select("row_no", "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     targets = mixing.source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
     return (
