@@ -24,7 +24,7 @@ from tillroll.session import ship_package
 LENGTH = 50
 SEED = 20
 SLICE_BYTES = 2 << 20  # text that is hashed at a time
-BUCKET_BYTES = 16 << 20  # text for each bucket of seeds
+BUCKET_BYTES = 8 << 20  # text for each bucket of seeds
 NARROW_ROWS = 500_000  # row numbers with a few ranges each that are broadcast at most
 NO_ID = np.iinfo(np.int64).max
 
@@ -175,7 +175,11 @@ def _send_passages(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
         data = np.frombuffer(batch["text"].buffers()[2] or b"", np.uint8)
         size = last - first + LENGTH
         ends = np.cumsum(size)
-        taken = data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(offsets[row] + first - (ends - size), size)]
+        taken = np.empty(int(size.sum()), np.uint8)
+        for some in range(0, len(row), 20_000):  # positions take eight times the room of the text
+            part = slice(some, some + 20_000)
+            begin, end = ends[part][0] - size[part][0], ends[part][-1]
+            taken[begin:end] = data[np.arange(begin, end) + np.repeat(offsets[row[part]] + first[part] - (ends - size)[part], size[part])]
         texts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(taken)])
         code = texts.dictionary_encode().indices.to_numpy()
         earliest = np.full(int(code.max(initial=-1)) + 1, NO_ID)
