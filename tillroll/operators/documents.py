@@ -49,6 +49,7 @@ def ordered_insert(docs: DataFrame, id_col: str = "_id", batch_col: str = "batch
             break
     kept = docs.join(cuts.withColumnRenamed("_b", batch_col), batch_col, "left")
     inserted = kept.where(F.col("_cut").isNull() | (F.col(pos_col) < F.col("_cut"))).drop("_cut")
+    inserted = inserted.dropDuplicates([id_col])  # a document delivered twice at one position is stored once
     report = (docs.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_rows"))
               .join(cuts.withColumnRenamed("_b", batch_col), batch_col, "left")
               .select(batch_col, F.coalesce("_cut", "_rows").cast("bigint").alias("inserted"),

@@ -102,7 +102,7 @@ def entities_lost(df: DataFrame, key: str, purge: Column) -> DataFrame:
 
 def entities_without_rows(entities: DataFrame, df: DataFrame, key: str) -> DataFrame:
     """Entities that have no row in ``df`` (a flat table cannot hold them)."""
-    return entities.join(df.select(key), key, "left_anti")
+    return entities.join(df.select(key).distinct(), key, "left_anti")
 
 
 def align_to_schema(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:

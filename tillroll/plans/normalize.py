@@ -125,6 +125,7 @@ def normalize(flat: DataFrame, distinct: bool = False) -> dict[str, DataFrame]:
     products = products.join(categories, "category_name", "left").select(
         "product_id", "product_name", "category_id", "unit_price")
     classified = classify_orders(rows, distinct=True)
+    reasons = classified.where(F.col("reason").isNotNull()).select(F.col("order_id").alias("_rejected"), "versions", "reason")
     return {
         "categories": categories,
         "products": products,
@@ -133,7 +134,8 @@ def normalize(flat: DataFrame, distinct: bool = False) -> dict[str, DataFrame]:
         "orders": classified.where(F.col("reason").isNull()).select(
             "order_id", "customer_id", "product_id", "sales_rep_id", "quantity",
             F.col("unit_price").alias("order_unit_price"), "order_date"),
-        "rejected_orders": classified.where(F.col("reason").isNotNull()),
+        # Every distinct row of a rejected order, so that none of its versions is lost.
+        "rejected_orders": rows.join(reasons, F.col("order_id").eqNullSafe(F.col("_rejected"))).drop("_rejected"),
     }
 
 

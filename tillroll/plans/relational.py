@@ -100,7 +100,7 @@ def large_orders(spark: SparkSession, base: str, above: Decimal = Decimal("10000
 def never_ordered(spark: SparkSession, base: str) -> DataFrame:
     """Catalogue products with no valid order."""
     catalog = read_table(spark, base, "product_catalog")
-    ordered = valid_orders(_flat(spark, base)).select("product_id")
+    ordered = valid_orders(_flat(spark, base)).select("product_id").distinct()
     return (catalog.join(ordered, "product_id", "left_anti")
             .select("product_id", "product_name", "category", "unit_price").orderBy("product_id"))
 

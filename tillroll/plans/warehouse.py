@@ -236,11 +236,15 @@ FACT_COLUMNS = ["sale_id", "transaction_id", "date_key", "store_key", "product_k
 
 
 def fact_sales(measures: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Resolve business keys to surrogate keys and number the sales 1..n by (date_key, transaction_id)."""
-    resolved = (measures
-                .join(stores.select("store_name", "store_key"), "store_name")
-                .join(products.select("product_name", "product_key"), "product_name")
-                .join(customers, "customer_id"))
+    """Resolve business keys to surrogate keys and number the sales 1..n by (date_key, transaction_id).
+
+    Every sale stays: one whose store, product or customer has no dimension row gets a null key.
+    """
+    resolved = measures
+    for dim, name, key in ((stores, "store_name", "store_key"), (products, "product_name", "product_key"),
+                           (customers, "customer_id", "customer_key")):
+        lookup = dim.select(F.col(name).alias("_name"), key)
+        resolved = resolved.join(lookup, F.col(name).eqNullSafe(F.col("_name")), "left").drop("_name")
     numbered = assign_keys(resolved, ["date_key", "transaction_id"], "sale_id")
     return numbered.select(*FACT_COLUMNS)
 

@@ -21,6 +21,7 @@ from tillroll.functions.text import canonical_category
 from tillroll.operators import constraints as C
 from tillroll.operators.tables import period_change, top_k, union_all
 from tillroll.plans import warehouse as W
+from tillroll.session import work_dir
 from tillroll.sources.tables import read_table
 
 REVENUE = W.REVENUE
@@ -66,7 +67,10 @@ def store_city_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return W.quarantined_rows(_raw(spark, base))
+    """Write the rejected rows of the feed with their reasons to a quarantine table and read it back."""
+    path = work_dir(spark, "quarantine")
+    W.quarantined_rows(_raw(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def feed_null_counts(spark: SparkSession, base: str) -> DataFrame:
