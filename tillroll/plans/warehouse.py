@@ -277,8 +277,8 @@ STAR_UNIQUE = {"dim_date": ["full_date"], "dim_store": ["store_id"], "dim_produc
                "dim_customer": ["customer_id"], "fact_sales": ["transaction_id"]}
 STAR_REFERENCES = [("date_key", "dim_date"), ("store_key", "dim_store"), ("product_key", "dim_product"),
                    ("customer_key", "dim_customer")]
-FACT_REQUIRED = ["sale_id", "transaction_id", "date_key", "store_key", "product_key", "customer_key",
-                 "units_sold", "unit_price_at_sale", "total_sale_amount", "discount_amount", "net_sale_amount"]
+# Store and product keys may be null: such a sale names none.
+FACT_REQUIRED = ["sale_id", "transaction_id", "date_key", "customer_key", "units_sold", "unit_price_at_sale", "total_sale_amount", "discount_amount", "net_sale_amount"]
 FACT_CONDITION = "units_sold > 0 AND unit_price_at_sale > 0 AND discount_amount >= 0"
 
 

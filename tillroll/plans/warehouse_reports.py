@@ -12,7 +12,7 @@ assignment is needed on the report path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,31 @@ def star_fact(spark: SparkSession, base: str) -> DataFrame:
     return W.load_star(spark, base)["fact_sales"]
 
 
+def wide_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Load the star, then join every stored sale to its date, store, product and customer."""
+    star = W.load_star(spark, base)
+    wide = star["fact_sales"]
+    for dim, key in (("dim_date", "date_key"), ("dim_store", "store_key"), ("dim_product", "product_key"), ("dim_customer", "customer_key")):
+        wide = wide.join(star[dim], key, "left")
+    return wide.select(
+        "transaction_id", "full_date", "year", "month_name", "store_name", "city", "state", "region", "product_name", "category",
+        "catalogue_price", "customer_id", "units_sold", "unit_price_at_sale", "total_sale_amount", "discount_amount", "net_sale_amount")
+
+
+def product_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """One row per product and period of unchanged price, from the accepted sales.
+
+    A date's price is that of its sale with the greatest transaction_id.
+    """
+    accepted = W.classify(_raw(spark, base)).where(F.col("reason").isNull())
+    daily = accepted.groupBy("product_name", "sale_date").agg(F.max_by("unit_price", "transaction_id").alias("unit_price"))
+    by_date = Window.partitionBy("product_name").orderBy("sale_date")
+    starts = daily.withColumn("_earlier", F.lag("unit_price").over(by_date)).where(~F.col("unit_price").eqNullSafe(F.col("_earlier")))
+    following = F.lead("sale_date").over(by_date)
+    return starts.select("product_name", F.col("sale_date").alias("valid_from"), F.date_sub(following, 1).alias("valid_to"),
+                         "unit_price", following.isNull().alias("is_current"))
+
+
 def star_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row count of each star table after the load (keys assigned and staged), stacked."""
     star = W.build_star(_raw(spark, base), _geo(spark, base))
