@@ -113,6 +113,14 @@ def test_repeats_like_brute_force(docs, empty):
     assert repeats.mark_repeats(empty).count() == 0
 
 
+def test_repeats_at_every_place_of_a_document_in_its_own_partition(spark):
+    apart = lambda *texts: stored(spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), len(texts)), "doc_id bigint, text string"))
+    marked = lambda *texts: {r.doc_id: bytes(r.kept).decode() for r in repeats.mark_repeats(apart(*texts)).collect()}
+    twice = f"{PROSE} x {PROSE}"
+    assert marked(PROSE, twice) == {0: PROSE, 1: " x "}
+    assert marked(f"{PROSE[:80]}1{PROSE}", PROSE) == {0: f"{PROSE[:80]}1{PROSE}", 1: ""}
+
+
 def test_suffix_classes():
     rng = np.random.default_rng(1)
     text = rng.integers(97, 99, 4000).astype(np.uint8)

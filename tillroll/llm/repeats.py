@@ -112,14 +112,17 @@ def _joined(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.nd
 
 
 def _send_seeds(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Seeds by bucket.  What this batch shows to be shared is settled here; one row sends it on for other batches."""
+    """Seeds by bucket.  What this batch shows to be shared is settled here; one row sends it on for other batches.
+
+    A seed that only one row has is sent with all its places, as another batch may have it too.
+    """
     for batch in batches:
         found, ids = _all_seeds(batch["text"]), batch["_row"].to_numpy()
         order, several = _twice(found["hash"], found["row"])
         once = np.r_[True, np.diff(found["hash"][order]) != 0][: len(order)]
         here = np.sort(order[several])
         ranges = _joined(*(found[k][here] for k in ("row", "first", "last")))
-        chosen = np.sort(order[once])
+        chosen = np.sort(order[~several | once])
         single = tuple(found[k][chosen] for k in ("row", "first", "last"))
         for settled, (row, first, last), hashes in ((True, ranges, None), (False, single, found["hash"][chosen])):
             bucket = row % buckets if settled else (hashes % np.uint64(buckets)).astype(np.int64)
