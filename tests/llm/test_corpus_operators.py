@@ -54,6 +54,17 @@ def test_near_copies_link_like_brute_force(docs, empty):
     assert near_copies.mark_near_copies(empty).count() == 0
 
 
+def test_near_copies_with_null_and_repeated_ids_keep_one_of_each_class(spark):
+    other = " ".join(f"word{i}" for i in range(40))
+    rows = [(None, PROSE), (None, PROSE + " again"), (7, other), (8, other + " more"), (7, other.upper()), (9, other.upper() + " MORE")]
+    table = stored(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    marked = near_copies.mark_near_copies(table).collect()
+    assert sorted((r.class_id or 0, r.n_links) for r in marked) == [(0, 1)] * 2 + [(7, 1)] * 4
+    assert len({r.class_row for r in marked}) == 3
+    kept = [(r.doc_id, r.text.split()[0]) for r in near_copies.without_near_copies(table).collect()]
+    assert sorted(kept, key=str) == [(7, "WORD0"), (7, "word0"), (None, "the")]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -120,18 +120,19 @@ def _compare(rows: pa.Table, similarity: float) -> pa.Table:
 
 
 def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Add ``class_id``, ``n_links`` and ``first`` to every row of ``docs``.
+    """Add ``class_id``, ``class_row``, ``n_links`` and ``first`` to every row of ``docs``.
 
     Two documents are linked when the Jaccard similarity of their sets of ``n``
     successive words (5) is ``similarity`` (0.8) or more; a pair at that very similarity
     is compared with chance ``recall`` (0.9995), a closer one with a greater chance.  ``n_links`` counts a document's links,
     ``class_id`` is the smallest ``key`` among all documents that links lead to, and
-    ``first`` marks one row of each class.  A text of fewer than ``n`` words is compared
+    ``first`` marks one row of each class, one with that key.  ``class_row`` numbers that
+    row and so tells apart classes whose smallest keys are equal or null.  A text of fewer than ``n`` words is compared
     as a whole; null, empty and blank texts have no links.  Repeated rows are linked
     like other copies.  Columns of ``docs`` named like a result are replaced.  ``docs``
     is read twice and must be files or a stored frame.
     """
-    docs = with_row(docs.drop("class_id", "n_links", "first"), "_node")
+    docs = with_row(docs.drop("class_id", "class_row", "n_links", "first"), "_node")
     return docs.join(broadcast_if_small(_marks(docs, key, text, **options)), "_node").drop("_node")
 
 
@@ -143,15 +144,16 @@ def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def _marks(docs: DataFrame, key: str, text: str, n: int = NGRAM, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """(_node, class_id, n_links, first) for every row of ``docs``, which ``_node`` numbers."""
+    """(_node, class_id, class_row, n_links, first) for every row of ``docs``, which ``_node`` numbers."""
     ship_package(docs.sparkSession)
     bands, rows = bands_and_rows(similarity, recall)
     sketch = F.arrow_udf(lambda words: _sketch(words, n, bands, rows), "struct<size: bigint, key_a: bigint, key_b: bigint, bands: array<bigint>>")
     sketches = stored(docs.select("_node", F.col(key).alias("_key"), sketch(word_hashes(F.col(text))).alias("_s")).select("_node", "_key", "_s.*"))
 
     alike = ["size", "key_a", "key_b"]
+    leader = F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_node")  # the least has the smallest key, if any
     texts = stored(sketches.filter("size > 0").groupBy(*alike).agg(
-        F.min("_node").alias("node"), F.min("_key").alias("least_key"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
+        F.min("_node").alias("node"), F.min(leader).alias("leader"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
     in_band = texts.select("node", F.posexplode("bands").alias("band", "hash"))
     shared = in_band.groupBy("band", "hash").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("count")).filter("count > 1")
     groups = components(in_band.join(shared, ["band", "hash"]).select(F.col("node").alias("a"), F.col("least").alias("b")))
@@ -175,11 +177,10 @@ def _marks(docs: DataFrame, key: str, text: str, n: int = NGRAM, similarity: flo
     classes = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
     found = texts.join(links, "node", "left").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    owners = found.groupBy("root").agg(F.min("least_key").alias("class_id"))
+    owners = found.groupBy("root").agg(F.min("leader").alias("first"))
     found = stored(found.join(owners, "root").select(
-        *alike, "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).filter("n_links > 0"))
-    marked = sketches.select("_node", "_key", *alike).join(broadcast_if_small(found), alike, "left").select(
-        "_node", "_key", F.coalesce("class_id", "_key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    leaders = marked.filter("n_links > 0 and class_id = _key").groupBy("class_id").agg(F.min("_node").alias("_leader"))
-    return stored(marked.join(broadcast_if_small(stored(leaders)), "class_id", "left").select(
-        "_node", "class_id", "n_links", ((F.col("n_links") == 0) | F.coalesce(F.col("_leader") == F.col("_node"), F.lit(False))).alias("first")))
+        *alike, F.col("first._key").alias("class_id"), F.col("first._node").alias("class_row"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).filter("n_links > 0"))
+    return stored(sketches.select("_node", "_key", *alike).join(broadcast_if_small(found), alike, "left").select(
+        "_node", F.coalesce("class_id", "_key").alias("class_id"), F.coalesce("class_row", "_node").alias("class_row"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links")).withColumn("first", F.col("class_row") == F.col("_node")))

@@ -53,7 +53,7 @@ def token_file_rows(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the class of similar documents it belongs to and its number of links."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return near_copies.mark_near_copies(docs).select("doc_id", "class_id", "n_links")
+    return near_copies.mark_near_copies(docs).select("doc_id", "class_id", "n_links", "class_row")
 
 
 def _held_out(key: str) -> Column:
