@@ -359,11 +359,24 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _loaded_dates(spark: SparkSession, log_path: str) -> set:
-    """Dates recorded as loaded (one small row per loaded day)."""
+LOADED_DATES = "date_key int, load_no bigint, n_rows bigint, digest decimal(38,0)"
+
+
+def _loaded_dates(spark: SparkSession, log_path: str) -> tuple[dict, int]:
+    """Row count and digest of every date as last loaded (one small row per day), and the number of the last load."""
     if not _path_exists(spark, log_path):
-        return set()
-    return {r[0] for r in spark.read.parquet(log_path).select("date_key").distinct().collect()}
+        return {}, 0
+    latest = spark.read.schema(LOADED_DATES).parquet(log_path).groupBy("date_key").agg(
+        F.max_by(F.struct("n_rows", "digest"), "load_no").alias("state"), F.max("load_no").alias("load_no")).collect()
+    return {r.date_key: r.state and tuple(r.state) for r in latest}, max((r.load_no or 0 for r in latest), default=0)
+
+
+def _date_states(sales: DataFrame) -> dict:
+    """Row count and order-free digest of all values for each sale date (one small row per day)."""
+    # The hash passes over nulls, so which values are null is hashed too.
+    row = F.xxhash64(*sales.columns, *[F.col(c).isNull() for c in sales.columns]).cast("decimal(38,0)")
+    states = sales.groupBy("date_key").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(row).alias("digest"))
+    return {r.date_key: (r.n_rows, r.digest) for r in states.collect()}
 
 
 def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, max_dates: int | None = None,
@@ -373,10 +386,13 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
     Each sale date is its own partition.  Pending dates are written in ascending
     groups of at most ``dates_per_write`` with dynamic partition overwrite, so
     rerunning a date replaces only that date; a group's dates are recorded in
-    ``loaded_dates`` after its write completes, and a restarted run continues at the
-    first date not yet recorded.  The accepted rows are staged once to reliable
-    storage, so no write overwrites what it reads.  ``max_dates`` stops after that
-    many dates (a nightly run passes 1).  Returns the number of dates loaded.
+    ``loaded_dates`` after its write completes, with the count and a digest of their
+    rows, and a restarted run continues at the first date not yet recorded.  A date
+    whose rows have changed since, as by a sale that arrived late, is loaded again, so
+    the feed must hold all sales of every date in it; dates that it lacks stay as
+    loaded.  The accepted rows are staged once to reliable storage, so no write
+    overwrites what it reads.  ``max_dates`` stops after that many dates, those loaded
+    again included.  Returns the number of dates loaded.
 
     Keys in this table are business keys (store name, product name, customer id),
     so loading a new date never renumbers earlier facts.
@@ -385,9 +401,9 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
     staged = sale_measures(accepted_rows(raw)).checkpoint(eager=True)
     fact_path = os.path.join(output_path, "fact_by_date")
     log_path = os.path.join(output_path, "loaded_dates")
-    done = _loaded_dates(spark, log_path)
-    # The list of distinct sale dates is one small row per calendar day.
-    pending = sorted(r[0] for r in staged.select("date_key").distinct().collect() if r[0] not in done)
+    done, last_load = _loaded_dates(spark, log_path)
+    states = _date_states(staged)
+    pending = sorted(k for k, state in states.items() if done.get(k) != state)
     if max_dates is not None:
         pending = pending[:max_dates]
     for i in range(0, len(pending), dates_per_write):
@@ -395,7 +411,7 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
         (staged.where(F.col("date_key").isin(group)).drop("sale_date")
          .repartition("date_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(fact_path))
-        spark.createDataFrame([(k,) for k in group], "date_key int").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(k, last_load + 1, *states[k]) for k in group], LOADED_DATES).write.mode("append").parquet(log_path)
     return len(pending)
 
 
