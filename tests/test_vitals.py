@@ -68,3 +68,21 @@ def test_time_range_reads_only_its_dates(spark, odd, tmp_path):
     pdf = pd.read_parquet(os.path.join(odd, "vital_readings.parquet"))
     want = ((pdf.event_ts >= pd.Timestamp(start)) & (pdf.event_ts < pd.Timestamp(end))).sum()
     assert df.count() == want
+
+
+def test_clock_that_runs_ahead_costs_no_readings(spark, tmp_path):
+    from tillroll.sources.tables import VITAL_READINGS
+    from tillroll.streaming import vitals as live
+    t0, minute = dt.datetime(2024, 3, 1, tzinfo=UTC), dt.timedelta(minutes=1)
+    reading = lambda i, event, arrival: (i, 7, "d", "spo2", 90.0 + i, "%", t0 + event * minute, t0 + arrival * minute)
+    # Readings made up for the test: (id, minute of the event, minute of the arrival).
+    nights = [[[(1, 1, 1), (2, 1441, 2)], [(3, 2, 3), (4, 6, 7)]], [[(5, 3, 14), (6, 4, 16)], [(7, 7, 40)], [(8, 60, 61)]]]
+    folder = lambda name: str(tmp_path / name)
+    for night in nights:
+        for rows in night:
+            spark.createDataFrame([reading(*r) for r in rows], VITAL_READINGS).coalesce(1).write.mode("append").parquet(folder("in"))
+        query = live.downsample_stream(spark, folder("in"), folder("out"), folder("checkpoint"), files_per_batch=1)
+    found = spark.read.parquet(folder("out")).selectExpr("unix_seconds(window_start) s", "n_readings", "max_value").collect()
+    start = int(t0.timestamp())
+    assert sorted(map(tuple, found)) == [(start, 3, 95.0), (start + 300, 1, 94.0)]
+    assert live.late_readings(query) == 2

@@ -12,11 +12,12 @@ nor repeats output.
   output.  (Structured Streaming's own de-duplication keeps an arbitrary copy
   within a micro-batch, and streams cannot be sorted before it, so it cannot
   guarantee the earliest copy.)
-* ``downsample_stream`` aggregates 5-minute event-time windows with two chained
-  stateful aggregations: the first keeps one row per reading (the earliest copy),
-  the second aggregates readings per window.  A reading counts when it arrived
-  at most ``lateness`` after its window closed; later ones are dropped and
-  counted.  Windows are appended once, when the event-time watermark passes them.
+* ``downsample_stream`` aggregates 5-minute event-time windows, each reading once
+  (the earliest copy).  A reading counts when it arrived at most ``lateness`` after
+  its window closed; later ones are dropped and counted.  Windows are appended once,
+  when the arrival times have passed that limit.  (A Structured Streaming watermark
+  would follow the event times, so that one monitor whose clock runs ahead would
+  close the windows of all others.)
 """
 
 from __future__ import annotations
@@ -110,50 +111,83 @@ def enrich_stream(spark: SparkSession, source: str, profiles: DataFrame, sink: s
     return _run(writer, once)
 
 
+DAY = 86_400_000_000  # microseconds
+READINGS_IN_WINDOWS = ("reading_id bigint, patient_id bigint, metric string, value double, ingest_ts timestamp, "
+                       "window_start timestamp, window_end timestamp, closes bigint, closes_day bigint, batch_epoch bigint")
+BATCHES = "clock bigint, late_readings bigint, batch_epoch bigint"
+
+
+def _write_batch(rows: DataFrame, epoch: int, path: str, *partitions: str) -> None:
+    """Write one batch's rows to its own partitions, which a replay of the batch replaces."""
+    (rows.withColumn("batch_epoch", F.lit(epoch).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions, "batch_epoch").parquet(path))
+
+
+def _close_windows(sink: str, every: str, lateness: str):
+    """foreachBatch function: append the windows whose lateness allowance ended in this batch.
+
+    The clock is the latest arrival time so far.  On-time readings are kept beside the
+    output (``<sink>/_readings``), partitioned by the day on which their window closes,
+    and each batch reads those whose window closes between the clock of the batch
+    before and its own.  ``<sink>/_batches`` holds each batch's clock and late count.
+    """
+    readings, batches = (f"{sink.rstrip('/')}/{name}" for name in ("_readings", "_batches"))
+    clocks: dict[int, int] = {}  # by batch; only the first batch of a run reads the stored ones
+
+    def run(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        before = clocks.get(epoch - 1)
+        if before is None and _path_exists(spark, batches):
+            before = spark.read.schema(BATCHES).parquet(batches).where(F.col("batch_epoch") < epoch).agg(F.max("clock")).first()[0]
+        before = -(2**63) if before is None else before
+        w, arrived = F.window("event_ts", every), F.unix_micros("ingest_ts")
+        closes = F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {lateness}"))
+        placed = (batch.withColumn("_w", w).withColumns({"window_start": F.col("_w.start"), "window_end": F.col("_w.end")})
+                  .withColumn("closes", closes))
+        # A reading that was delivered out of order, after its window was appended, is late too.
+        late = (arrived > F.col("closes")) | (F.col("closes") < before)
+        latest = batch.agg(F.max(arrived)).first()[0]
+        clock = before if latest is None else max(before, latest)
+        n_late = placed.agg(F.count_if(late)).first()[0]
+
+        day = lambda micros: F.call_function("div", micros, F.lit(DAY))
+        on_time = placed.where(~late).select("reading_id", "patient_id", "metric", "value", "ingest_ts", "window_start",
+                                             "window_end", "closes", day(F.col("closes")).alias("closes_day"))
+        _write_batch(on_time, epoch, readings, "closes_day")
+        closed = spark.read.schema(READINGS_IN_WINDOWS).parquet(readings).where(
+            F.col("closes_day").between(day(F.lit(before)), day(F.lit(clock))) & (F.col("closes") >= before) & (F.col("closes") < clock))
+        firsts = (closed.groupBy("reading_id", "patient_id", "metric", "window_start", "window_end")
+                  .agg(F.min_by(F.col("value"), F.col("ingest_ts")).alias("value")))
+        stats = (firsts.where(is_valid(F.col("value")))
+                 .groupBy("patient_id", "metric", "window_start", "window_end")
+                 .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("avg_value"),
+                      F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+        _write_batch(stats, epoch, sink)
+        _write_batch(spark.createDataFrame([(clock, n_late)], "clock bigint, late_readings bigint"), epoch, batches)
+        clocks.clear()
+        clocks[epoch] = clock
+
+    return run
+
+
 def downsample_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, every: str = "5 minutes",
                       lateness: str = "10 minutes", files_per_batch: int | None = None, once: bool = True):
     """Append per-(patient, metric, window) statistics of valid readings as windows close.
 
-    Returns the started (or, with ``once``, finished) query; the number of readings
-    dropped as late is reported in each progress's observed metric ``late_readings``.
+    Returns the started (or, with ``once``, finished) query; ``late_readings`` gives the
+    number of readings it dropped as late.
     """
     stream = read_readings_stream(spark, source, files_per_batch)
-    w = F.window("event_ts", every)
-    deadline = w.end + F.expr(f"INTERVAL {lateness}")
-    tagged = stream.select("*", w.start.alias("window_start"), w.end.alias("window_end"),
-                           (F.col("ingest_ts") > deadline).alias("_late"))
-    # The watermark trails the newest window start by the window length plus the
-    # lateness allowance, so a window stays open until no on-time reading can arrive.
-    horizon = f"{_minutes(every) + _minutes(lateness)} minutes"
-    tagged = tagged.withWatermark("window_start", horizon)
-    tagged = tagged.observe("late_readings", F.count_if(F.col("_late")).alias("late_readings"))
-    on_time = tagged.where(~F.col("_late"))
-    firsts = (on_time.groupBy("reading_id", "patient_id", "metric", "window_start", "window_end")
-              .agg(F.min_by(F.col("value"), F.col("ingest_ts")).alias("value")))
-    stats = (firsts.where(is_valid(F.col("value")))
-             .groupBy("patient_id", "metric", "window_start", "window_end")
-             .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("avg_value"),
-                  F.min("value").alias("min_value"), F.max("value").alias("max_value")))
-    writer = (stats.writeStream.outputMode("append").format("parquet").option("path", sink)
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, once)
+    writer = stream.writeStream.foreachBatch(_close_windows(sink, every, lateness)).option("checkpointLocation", checkpoint)
+    query = _run(writer, once)
+    query.batches = f"{sink.rstrip('/')}/_batches"
+    return query
 
 
 def late_readings(query) -> int:
-    """Total readings dropped as late, summed over the query's retained progress reports.
-
-    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` reports;
-    raise it for long runs, or read the metric from a query listener.
-    """
-    total = 0
-    for progress in query.recentProgress:
-        row = (progress.observedMetrics or {}).get("late_readings")
-        if row is not None:
-            total += int(row["late_readings"] or 0)
-    return total
-
-
-def _minutes(text: str) -> int:
-    n, unit = text.split()
-    n = int(n)
-    return n * 60 if unit.startswith("hour") else n
+    """Total readings that a downsampling stream dropped as late, in all its batches and before restarts too."""
+    spark = SparkSession.active()
+    if not _path_exists(spark, query.batches):
+        return 0
+    return spark.read.schema(BATCHES).parquet(query.batches).agg(F.coalesce(F.sum("late_readings"), F.lit(0))).first()[0]
