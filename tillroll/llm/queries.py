@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, repeats, shards, token_files, toxicity
+from tillroll.llm import (
+    chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, ranked_search, repeats, shards, token_files, toxicity,
+)
 from tillroll.llm.common import broadcast_if_small, stored, with_row
 from tillroll.session import work_dir
 
@@ -106,3 +108,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return marked.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                          (F.size("cuts") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for the words of each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
