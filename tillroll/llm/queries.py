@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, ranked_search, repeats, shards, token_files, toxicity,
+    alignment, chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, ranked_search, repeats, shards, token_files, toxicity,
 )
-from tillroll.llm.common import broadcast_if_small, stored, with_row
+from tillroll.llm.common import broadcast_if_small, stored, stored_table, with_row
 from tillroll.session import work_dir
 
 
@@ -113,3 +113,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 documents that rank highest for the words of each benchmark item."""
     return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, and how common its pairs of tokens are."""
+    aligned = alignment.align(_table(spark, folder, "documents"), token_files.tokenizer_file(), pieces.model_file())
+    aligned = stored_table(aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"), "alignment")
+    rows = aligned.drop("links").join(alignment.score_links(aligned), "row", "left").na.fill(0, ["n_links", "n_best", "count_sum"])
+    return rows.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
