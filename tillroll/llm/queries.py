@@ -49,7 +49,8 @@ def token_file_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files and read back where each document lies, with a checksum of its ids."""
     path = work_dir(spark, "token-files")
     token_files.write_tokens(_table(spark, folder, "documents"), path, token_files.tokenizer_file(), end_id=2)
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", token_files.ids_checksum("ids").alias("ids_crc32"))
+    read = token_files.read_tokens(spark, path, value=token_files.ids_checksum("ids").alias("ids_crc32"))
+    return read.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,57 +9,40 @@ the counts alone, or the ids of a few documents.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
 
+from tillroll.llm.byte_pairs import byte_pair_encoder
 from tillroll.llm.common import broadcast_if_small, stored
-from tillroll.llm.word_cache import WordCache
 from tillroll.session import ship_package
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-# Words with the white space before them: the tokenizer never joins text over such a cut.
-WORDS = re.compile(r"\s*\S+|\s+")
-RARE_SPACE = re.compile(r"[^\S \n\r\t]")
-
-
-@lru_cache(maxsize=1)
-def word_tokens(definition: str) -> tuple[Tokenizer, WordCache]:
-    """One tokenizer and its memory of words for each Python worker."""
-    tokenizer = Tokenizer.from_str(definition)
-    return tokenizer, WordCache(lambda word: array("i", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int, text: str = "text") -> DataFrame:
     """Add ``ids``: those of the whole text (null: empty), then ``end_id``.
 
-    ``definition`` is the JSON of a byte-level BPE tokenizer.  A column of ``docs``
-    named ``ids`` is replaced.
+    ``definition`` is the JSON of a byte-level BPE tokenizer; the names of its
+    special tokens stand for these in texts.  A column of ``docs`` named ``ids`` is replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, words = word_tokens(shared.value)
-        last, ids, starts = array("i", [end_id]).tobytes(), bytearray(), [0]
+        encoder, _ = byte_pair_encoder(shared.value)
+        ids, starts = array("i"), [0]
         for value in texts:
-            content = value.as_py() or ""
-            if RARE_SPACE.search(content):
-                ids += array("i", tokenizer.encode(content, add_special_tokens=False).ids).tobytes()
-            else:
-                ids += b"".join(map(words.__getitem__, WORDS.findall(content)))
-            ids += last
-            starts.append(len(ids) // 4)
+            ids.extend(encoder.encode(value.as_py() or "", allowed_special="all"))
+            ids.append(end_id)
+            starts.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return docs.withColumn("ids", encode(F.col(text)))
@@ -82,21 +65,22 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, key:
     )
 
 
-def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
-    """The rows of ``write_tokens`` with ``start``, the number of ids in all documents before each.
+def read_tokens(spark: SparkSession, path: str, key: str = "doc_id", value: Column | None = None) -> DataFrame:
+    """(``key``, n_tokens, start, ids) of the rows that ``write_tokens`` wrote; ``start`` counts the ids in all documents before.
 
-    Starts come from the counts alone: one sum per file, then running sums inside it.
+    ``value``, an expression over ``ids``, takes their place: it is worked out where the
+    files are read, so that only its result is moved.  Starts come from the counts: one
+    sum per file, then running sums inside it.
     """
-    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    rows = spark.read.parquet(path)
+    place = {"_file": F.col("_metadata.file_name"), "_at": F.col("_metadata.row_index")}
     before = (Window.unboundedPreceding, -1)
-    files = stored(rows.groupBy("_file").agg(F.sum("n_tokens").alias("_sum")))
-    files = files.select("_file", F.coalesce(F.sum("_sum").over(Window.orderBy("_file").rowsBetween(*before)), F.lit(0)).alias("_of_file"))
-    starts = (
-        rows.select("_file", "_at", F.coalesce(F.sum("n_tokens").over(
-            Window.partitionBy("_file").orderBy("_at").rowsBetween(*before)), F.lit(0)).alias("start"))
-        .join(broadcast_if_small(files), "_file").select("_file", "_at", (F.col("start") + F.col("_of_file")).alias("start"))
-    )
-    return rows.join(starts, ["_file", "_at"]).drop("_file", "_at")
+    total = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(*before)), F.lit(0))
+    files = stored(rows.groupBy(place["_file"].alias("_file")).agg(F.sum("n_tokens").alias("_sum")))
+    files = files.select("_file", total("_sum", Window.orderBy("_file")).alias("_of_file"))
+    rows = rows.select(key, "n_tokens", F.col("ids") if value is None else value, *(c.alias(n) for n, c in place.items()))
+    rows = rows.withColumn("start", total("n_tokens", Window.partitionBy("_file").orderBy("_at")))
+    return rows.join(broadcast_if_small(files), "_file").withColumn("start", F.col("start") + F.col("_of_file")).drop("_file", "_at", "_of_file")
 
 
 @F.arrow_udf(LongType())
