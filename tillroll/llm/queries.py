@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    alignment, chat_format, exact_copies, mixing, near_copies, pieces, posting_lists, ranked_search, repeats, shards, token_files, toxicity,
+    alignment, chat_format, chosen_paths, exact_copies, mixing, near_copies, pieces, posting_lists, ranked_search, repeats, shards, token_files, toxicity,
 )
 from tillroll.llm.common import broadcast_if_small, stored, stored_table, with_row
 from tillroll.session import work_dir
@@ -122,3 +122,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = stored_table(aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"), "alignment")
     rows = aligned.drop("links").join(alignment.score_links(aligned), "row", "left").na.fill(0, ["n_links", "n_best", "count_sum"])
     return rows.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the group of similar documents it belongs to, and whether it stands for the group."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return chosen_paths.group_similar(docs).select("doc_id", "n_shingles", "component_id", "kept")
