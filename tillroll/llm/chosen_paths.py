@@ -8,7 +8,7 @@ independent trees are grown to find a pair with the wanted chance.
 
 In a node of near copies nearly all are alike.  So every node first compares its
 members with one of them; what is thereby known to belong together is not compared
-again, and only nodes in which several groups meet branch on.
+again, and only nodes in which many groups meet branch on.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ NGRAM = 4
 SIMILARITY = 0.8
 RECALL = 0.9995
 PLACES = 64
+STEPS = 12  # a node that many steps from the top is compared in full, whatever its size
 SECOND = 0.5  # chance that a node picks a second place
-SMALL = 8  # members outside the largest group that a node can have to be compared in full
-DEPTH = 40
+FEW = 8  # members outside the largest group that are paired with all others one by one
+VOLUME = 1_000_000  # n-grams of the members outside the largest group up to which a node is compared in one go
 
 
-def trees_for(similarity: float, recall: float, steps: int = 12) -> int:
+def trees_for(similarity: float, recall: float, steps: int = STEPS) -> int:
     """The trees it takes for a pair at ``similarity`` to meet in one node after ``steps`` steps with chance ``recall``."""
     chance = 1.0
     for _ in range(steps):
@@ -76,6 +77,28 @@ def _linked(left: pa.Array, right: pa.Array, similarity: float) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+def _compare(rows: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that join the groups among the rows of one node, each of which is compared with all of other groups."""
+    rows = rows.combine_chunks().sort_by("size")
+    nodes, sizes = (rows[c].to_numpy() for c in ("node", "size"))
+    group = np.unique(rows["group"].to_numpy(), return_inverse=True)[1]
+    grams = np.unique(rows["grams"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+    starts, ends = np.cumsum(sizes) - sizes, np.searchsorted(sizes, sizes / similarity + 1e-9, "right")
+    marked, found = np.zeros(len(grams) + 1, np.int64), []
+    for i, end in enumerate(ends):
+        if (group[i + 1 : end] != group[i]).any():
+            own = grams[starts[i] : starts[i] + sizes[i]]
+            marked[own] = 1
+            stop = starts[end] if end < len(starts) else len(grams)
+            shared = np.add.reduceat(marked[grams[starts[i + 1] : stop]], starts[i + 1 : end] - starts[i + 1])
+            marked[own] = 0
+            for j in np.flatnonzero(shared >= similarity * (sizes[i + 1 : end] + sizes[i] - shared) - 1e-9) + i + 1:
+                if group[j] != group[i]:
+                    found.append((nodes[i], nodes[j]))
+                    group[group == group[j]] = group[i]
+    return pa.table({name: pa.array([pair[k] for pair in found], pa.int64()) for k, name in enumerate("ab")})
+
+
 def _branches(path: Column, tokens: Column) -> Column:
     """The nodes below ``path`` to which a document with these tokens goes."""
     draw = lambda i: F.xxhash64(path, F.lit(i))
@@ -91,38 +114,56 @@ class _Search:
     def __init__(self, docs: DataFrame, texts: DataFrame, n: int, similarity: float):
         self.docs, self.texts, self.n, self.similarity = docs, texts, n, similarity
 
+    def sets(self, nodes: DataFrame) -> DataFrame:
+        """(node, grams) of all different ``nodes``."""
+        n, nodes = self.n, stored(nodes.select(F.col("node").alias("_node")).distinct())
+        grams = F.arrow_udf(lambda words: _gram_lists(words, n), "array<bigint>")
+        found = self.docs.join(broadcast_if_small(nodes), "_node").select(F.col("_node").alias("node"), grams(word_hashes(F.col("_text"))).alias("grams"))
+        return stored_table(found, "ngrams")
+
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar.  Signatures and sizes rule out most others before any text is read."""
+        similarity = self.similarity
         one = lambda side: self.texts.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("tokens").alias(f"tokens_{side}"))
         same = F.aggregate(F.zip_with("tokens_a", "tokens_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        least = self.similarity - 4 * math.sqrt(self.similarity * (1 - self.similarity) / PLACES)
+        least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)
         likely = stored(pairs.distinct().join(one("a"), "a").join(one("b"), "b").where(
-            (F.least("size_a", "size_b") >= self.similarity * F.greatest("size_a", "size_b") - 1e-9) & (same >= least * PLACES)).select("a", "b"))
-        n, similarity = self.n, self.similarity
-        nodes = stored(likely.select(F.explode(F.array("a", "b")).alias("_node")).distinct())
-        grams = F.arrow_udf(lambda words: _gram_lists(words, n), "array<bigint>")
-        sets = stored_table(self.docs.join(broadcast_if_small(nodes), "_node").select("_node", grams(word_hashes(F.col("_text"))).alias("grams")), "ngrams")
+            (F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-9) & (same >= least * PLACES)).select("a", "b"))
+        sets = self.sets(likely.select(F.explode(F.array("a", "b")).alias("node")))
         linked = F.arrow_udf(lambda left, right: _linked(left, right, similarity), "boolean")
-        side = lambda name: sets.select(F.col("_node").alias(name), F.col("grams").alias(f"grams_{name}"))
+        side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
         return stored(likely.join(side("a"), "a").join(side("b"), "b").where(linked("grams_a", "grams_b")).select("a", "b"))
 
-    def meetings(self, members: DataFrame) -> DataFrame:
-        """Pairs (a, b) of different groups that meet in small nodes; ``members`` (path, node, group) are those of the first nodes."""
-        found = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-        for depth in range(DEPTH):
-            groups = members.groupBy("path", "group").count().groupBy("path").agg(
-                F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("group", F.struct("count", "group")).alias("largest"))
-            members = stored(members.join(groups.where("n > most"), "path").select(
-                "path", "node", "group", "largest", (F.col("n") - F.col("most") <= (SMALL if depth < DEPTH - 1 else F.col("n"))).alias("small")))
-            small, left = members.where("small"), members.where("not small")
-            other = small.where("group <> largest").select("path", F.col("node").alias("a"), F.col("group").alias("group_a"))
-            found = found.unionByName(small.join(other, "path").where(
+    def links(self, members: DataFrame, few: int = FEW, volume: int = VOLUME) -> DataFrame:
+        """Links (a, b) between groups that meet in a node; ``members`` (path, node, size, group) are those of the first nodes."""
+        similarity = self.similarity
+        pairs = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        dense = None
+        for step in range(1, STEPS + 1):
+            order = F.struct("count", "group")
+            nodes = members.groupBy("path", "group").agg(F.count(F.lit(1)).alias("count"), F.sum("size").alias("size")).groupBy("path").agg(
+                (F.sum("count") - F.max("count")).alias("others"), (F.sum("size") - F.max_by("size", order)).alias("grams"),
+                F.max_by("size", order).alias("most"), F.max_by("group", order).alias("largest")).where("others > 0")
+            kind = F.when(F.col("others") <= few, "few").when((F.col("grams") <= volume) | (F.lit(step) == STEPS), "dense").otherwise("large")
+            blocks = F.ceil(F.col("most") / volume).cast("int")
+            members = stored(members.join(nodes.select("path", "largest", kind.alias("kind"), blocks.alias("blocks")), "path"))
+            in_few = members.where("kind = 'few'")
+            other = in_few.where("group <> largest").select("path", F.col("node").alias("a"), F.col("group").alias("group_a"))
+            pairs = pairs.unionByName(in_few.join(other, "path").where(
                 (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("largest")) | (F.col("node") < F.col("a")))).select("a", F.col("node").alias("b")))
-            if left.isEmpty():
+            # The largest group is dealt over blocks; the other members go to each of them.
+            block = F.when(F.col("group") == F.col("largest"), F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))).otherwise(
+                F.sequence(F.lit(0), F.col("blocks") - 1))
+            placed = members.where("kind = 'dense'").select("path", "node", "size", "group", F.explode(block).alias("block"))
+            dense = placed if dense is None else dense.unionByName(placed)
+            large = members.where("kind = 'large'")
+            if large.isEmpty():
                 break
-            members = left.join(self.texts.select("node", "tokens"), "node").select(
-                "node", "group", F.explode(_branches(F.col("path"), F.col("tokens"))).alias("path"))
-        return found
+            members = large.join(self.texts.select("node", "tokens"), "node").select(
+                "node", "size", "group", F.explode(_branches(F.col("path"), F.col("tokens"))).alias("path"))
+        compared = dense.join(self.sets(dense), "node").groupBy("path", "block").applyInArrow(
+            lambda rows: _compare(rows.select(["node", "size", "group", "grams"]), similarity), "a bigint, b bigint")
+        return self.confirmed(pairs).unionByName(stored(compared))
 
 
 def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -130,7 +171,7 @@ def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = NGRAM, similarity: float = SIMILARITY,
-                  recall: float = RECALL) -> DataFrame:
+                  recall: float = RECALL, few: int = FEW, volume: int = VOLUME) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept`` to every row of ``docs``.
 
     Two documents are linked when the sets of ``n`` successive words (4) they hold have a Jaccard
@@ -140,6 +181,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     ``n`` words has one n-gram, all its words; null, empty and blank texts have none and
     are linked with nothing.  Rows repeated whole are linked like other copies.  A pair at
     that very similarity is found with a chance of about ``recall`` and confirmed on the full sets.
+    ``few`` and ``volume`` say which nodes are compared in full, and change no result.
     Columns of ``docs`` named like a result are replaced; an empty table gives an empty
     result.  ``docs`` is read several times and must be files or a stored frame.
     """
@@ -155,12 +197,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
     search = _Search(texts_only, texts, n, similarity)
     roots = F.explode(F.sequence(F.lit(1), F.lit(trees_for(similarity, recall))))
-    members = texts.select("node", "tokens", roots.alias("tree")).select("node", F.explode(_branches(F.col("tree"), F.col("tokens"))).alias("path"))
+    members = texts.select("node", "size", "tokens", roots.alias("tree")).select("node", "size", F.explode(_branches(F.col("tree"), F.col("tokens"))).alias("path"))
     firsts = members.groupBy("path").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(firsts.drop("n"), "path"))
     links = search.confirmed(members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")))
-    met = search.meetings(_grouped(members.select("path", "node"), links))
-    links = links.unionByName(search.confirmed(met))
+    links = links.unionByName(search.links(_grouped(members.drop("first"), links), few, volume))
 
     found = _grouped(texts, links)
     ids = found.groupBy("group").agg(F.min("key").alias("component_id"))
