@@ -41,14 +41,15 @@ def with_row(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def running_total(rows: DataFrame, group: str, order: str, amount: Column, name: str) -> DataFrame:
+def running_total(rows: DataFrame, group: str, order: str, amount: Column, name: str, content: str | None = None) -> DataFrame:
     """Add ``name`` = sum of ``amount`` over the rows before each row of its ``group``, in a pseudorandom order.
 
-    The order is that of a hash of ``order``, a column unique within the group.
+    The order is that of a hash of ``order``, a column unique within the group, or that of
+    the hash in column ``content``, where ``order`` only parts rows with equal hashes.
     Two levels of hash ranges (4,096 each) carry the sums, so that a group holding
     most rows still spreads over all tasks.
     """
-    spot = F.xxhash64(F.col(order))
+    spot = F.xxhash64(F.col(order)) if content is None else F.col(content)
     rows = rows.withColumns({
         "_amount": amount.cast("bigint"), "_spot": spot,
         "_high": F.shiftrightunsigned(spot, 52), "_low": F.shiftrightunsigned(spot, 40).bitwiseAND(4095),

@@ -99,7 +99,7 @@ def _draws(sources: DataFrame, n_slots: int, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
-        shard_blocks: int = SHARD_BLOCKS, seed: int = 1) -> DataFrame:
+        shard_blocks: int = SHARD_BLOCKS, seed: int = 1, key: str = "doc_id") -> DataFrame:
     """The mixed corpus: one row per stretch of a document in a slot of the mix.
 
     Keeps the columns of ``docs`` (``text`` holds the stretch, with its white space)
@@ -107,13 +107,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_
     words, null texts among them, have nothing to give and do not appear; a null source
     is a source of its own.  Rows repeated whole count as separate documents, an empty
     table gives an empty mix and columns named like an added one are replaced.  The
-    same input and seed give the same mix.  ``docs`` is read twice and must be files
+    same rows and seed give the same mix, however the rows are spread over files: documents
+    are ordered by a hash of ``key``, source and text.  ``docs`` is read twice and must be files
     or a stored frame.
     """
     added = ("shard", "slot", "source_size", "target")
     columns = [c for c in docs.columns if c not in added]
     rows = with_row(docs.select(*columns))
-    sized = stored(rows.select("_row", "source", word_count(F.col("text")).alias("_size")).filter("_size > 0"))
+    sized = stored(rows.select("_row", "source", F.xxhash64(key, "source", "text").alias("_print"), word_count(F.col("text")).alias("_size")).filter("_size > 0"))
     sizes = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
     blocks = F.ceil(F.col("source_size") / block_words)
     sources = stored(source_targets(sizes, weights, repeats).withColumn("blocks", blocks).withColumn(
@@ -122,7 +123,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_
     few = broadcast_if_small(sources)
     placed = running_total(
         sized.join(few.select(F.col("source").alias("_source"), "source_no"), F.col("source").eqNullSafe(F.col("_source")))
-        .select("_row", "source_no", "_size"), "source_no", "_row", F.col("_size"), "_start")
+        .select("_row", "_print", "source_no", "_size"), "source_no", "_row", F.col("_size"), "_start", "_print")
 
     first, end = F.floor(F.col("_start") / block_words), F.col("_start") + F.col("_size")
     pieces = placed.select("_row", "source_no", "_start", "_size",

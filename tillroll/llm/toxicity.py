@@ -9,7 +9,7 @@ next to an address of the reader for more.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +46,16 @@ def _context(words: list[str], i: int) -> float:
     return (0.3 if quoted else 1.0) * (0.3 if plain & REPORTING else 1.0) * (1.5 if plain & ADDRESS else 1.0)
 
 
-@lru_cache(maxsize=2)
-def _matcher(terms: tuple[str, ...]) -> WordCache:
-    """For each worker: word -> match in the lexicon, or None."""
+WORDS_KEPT = 200_000  # words whose match a Python worker remembers at least, during a task
+
+
+def _matched(batches: Iterator[pa.Array], terms: tuple[str, ...], judge: Callable[[Callable, pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """``judge`` of every batch of a task, given a function word -> match in the lexicon, or an empty one."""
     lexicon = Lexicon(list(terms))
-    return WordCache(lambda word: lexicon.find(word.strip(STRIPPED)) or ())
+    words = WordCache(lambda word: lexicon.find(word.strip(STRIPPED)) or (), WORDS_KEPT)
+    for texts in batches:
+        yield judge(words.__getitem__, texts)
+    words.forget()
 
 
 def _ratio(toxic: float, clean: float, n_toxic: int, n_clean: int) -> float:
@@ -102,12 +107,14 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> dict:
     terms = tuple(sorted(term for term in seen if term not in shorter
                          and not any(term[:k] in seen and term[:k] not in shorter for k in TERM_LENGTHS if k < len(term))))
 
-    @F.arrow_udf("array<int>")
-    def misspelled(texts: pa.Array) -> pa.Array:
-        find = _matcher(terms).__getitem__
+    def near_terms(find: Callable, texts: pa.Array) -> pa.Array:
         found = [{m[0] for m in map(find, _words(x.as_py())) if m and m[1]} for x in texts]
         return pa.array([sorted(f) for f in found], pa.list_(pa.int32()))
 
+    @F.arrow_udf("array<int>")
+    def misspelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _matched(batches, terms, near_terms)
+
     near = {r.term: (r.t, r.c) for r in chosen.select("toxic", F.explode(misspelled("text")).alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).collect()}
     weights = {}
@@ -143,10 +150,8 @@ def _judged(docs: DataFrame, model: dict, text: str) -> DataFrame:
     """``docs`` with ``_judged``: the sum of the weights of the terms found in the text, and the terms."""
     shared = docs.sparkSession.sparkContext.broadcast((model["terms"], model["weights"]))
 
-    @F.arrow_udf("struct<evidence: double, terms: array<string>>")
-    def judge(texts: pa.Array) -> pa.Array:
+    def weigh(find: Callable, texts: pa.Array) -> pa.Array:
         terms, weights = shared.value
-        find = _matcher(terms).__getitem__
         sums, found = [], []
         for value in texts:
             words, best = _words(value.as_py()), {}
@@ -157,6 +162,10 @@ def _judged(docs: DataFrame, model: dict, text: str) -> DataFrame:
             found.append([terms[t] for t in sorted(best)])
         return pa.StructArray.from_arrays([pa.array(sums, pa.float64()), pa.array(found, pa.list_(pa.string()))], ["evidence", "terms"])
 
+    @F.arrow_udf("struct<evidence: double, terms: array<string>>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _matched(batches, shared.value[0], weigh)
+
     return docs.withColumn("_judged", judge(F.col(text)))
 
 

@@ -13,10 +13,15 @@ class WordCache(dict):
     while rare ones leave, in bounded memory.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], size: int = 500_000):
+    def __init__(self, encode: Callable[[str], bytes], size: int = 300_000):
         super().__init__()
         self._encode, self._size, self._old = encode, size, {}
 
+    def forget(self) -> None:
+        """Give the memory back, at the end of a task: workers live on into stages that need theirs."""
+        self.clear()
+        self._old = {}
+
     def __missing__(self, word: str) -> bytes:
         found = self._old.get(word)
         if found is None:
