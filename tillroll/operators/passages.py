@@ -36,6 +36,17 @@ def chunk(df: DataFrame, id_col: str, text_col: str, size: int = 250, overlap: i
         id_col, F.col("chunk_no").cast("int"), F.col("start_word").cast("int"), F.col("n_words").cast("int"), "text")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input arrives in fewer splits.
+
+    Splitting and encoding whole texts is CPU-heavy per row; a source stored as a
+    few large files would otherwise leave most slots idle.  Rows are hashed on
+    their id, which is deterministic on retry without sorting the texts.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots, key) if df.rdd.getNumPartitions() < slots else df
+
+
 def keyword_matches(df: DataFrame, id_col: str, text_col: str, terms: list[str]) -> DataFrame:
     """Rows containing any of ``terms`` as whole words (case-insensitive): id and ``matched_terms``."""
     wanted = sorted({t.lower() for t in terms})

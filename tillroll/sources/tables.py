@@ -66,6 +66,9 @@ VITAL_READINGS = _schema(
     ("unit", S), ("event_ts", TS), ("ingest_ts", TS),
 )
 DOCUMENTS = _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
+ENCODER_PIECES = _schema(("piece", S), ("vector", T.ArrayType(T.FloatType())))
+AGREEMENTS = _schema(("agreement_id", L), ("title", S), ("text", S))
+QUESTIONS = _schema(("question_id", L), ("text", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "flat_orders": FLAT_ORDERS,
@@ -81,6 +84,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "patient_profiles": PATIENT_PROFILES,
     "vital_readings": VITAL_READINGS,
     "documents": DOCUMENTS,
+    "encoder_pieces": ENCODER_PIECES,
+    "agreements": AGREEMENTS,
+    "questions": QUESTIONS,
 }
 
 
