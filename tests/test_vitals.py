@@ -86,3 +86,26 @@ def test_clock_that_runs_ahead_costs_no_readings(spark, tmp_path):
     start = int(t0.timestamp())
     assert sorted(map(tuple, found)) == [(start, 3, 95.0), (start + 300, 1, 94.0)]
     assert live.late_readings(query) == 2
+
+
+def test_windows_close_once_with_first_copies():
+    """A stand-in for Spark's group state, with a clock that the test sets."""
+    from tillroll.streaming.vitals import close_windows
+
+    class State:
+        exists, hasTimedOut, clock, get, timer = False, False, 0, None, None
+        def getCurrentWatermarkMs(self): return self.clock
+        def update(self, value): self.exists, self.get = True, value
+        def remove(self): self.exists = False
+        def setTimeoutTimestamp(self, at): self.timer = at
+
+    state, columns = State(), ["arrived", "reading_id", "start", "closes", "value"]
+    rows = [(9_000, 1, 0, 50_000, 5.0), (4_000, 1, 0, 50_000, 3.0), (5_000, 2, 0, 50_000, None), (6_000, 3, 0, 50_000, -1.0),
+            (7_000, 4, 0, 50_000, 7.0), (60_000, 5, 0, 50_000, 1.0), (60_000, 6, 60_000, 110_000, 2.0)]
+    first = list(close_windows((7, "spo2"), [pd.DataFrame(rows, columns=columns)], state))
+    assert [tuple(r)[-1] for f in first for r in f.itertuples()] == [1] and state.timer == 51
+    state.hasTimedOut, state.clock = True, 60
+    closed = list(close_windows((7, "spo2"), [], state))[0]
+    assert closed.iloc[0, 2:].tolist() == [0, 2, 5.0, 3.0, 7.0, 0] and len(closed) == 1 and state.get[2] == [6]
+    state.clock = 200
+    assert list(close_windows((7, "spo2"), [], state))[0]["n_readings"].tolist() == [1] and not state.exists

@@ -4,28 +4,34 @@ Readings arrive as Parquet files in arrival (``ingest_ts``) order; each job is a
 Structured Streaming query with a checkpoint, so a stop and restart neither loses
 nor repeats output.
 
-* ``dedupe_stream`` and ``enrich_stream`` deliver every reading once: in each
-  micro-batch the earliest copy per reading_id is kept and ids already delivered
-  by earlier batches are dropped, looked up in an index of delivered ids
-  partitioned by id range.  Each batch's output goes to its own ``batch_epoch``
-  partition with dynamic overwrite, so a replayed batch replaces exactly its own
-  output.  (Structured Streaming's own de-duplication keeps an arbitrary copy
-  within a micro-batch, and streams cannot be sorted before it, so it cannot
-  guarantee the earliest copy.)
+* ``dedupe_stream`` and ``enrich_stream`` deliver every reading once: the state store
+  keeps the earliest copy of each reading_id with the batches that saw it first and
+  last, and a reading is delivered by the batch that is both.  A batch looks up only
+  its own ids, however many were delivered before.  (Structured Streaming's own
+  de-duplication keeps an arbitrary copy within a micro-batch.)
 * ``downsample_stream`` aggregates 5-minute event-time windows, each reading once
   (the earliest copy).  A reading counts when it arrived at most ``lateness`` after
-  its window closed; later ones are dropped and counted.  Windows are appended once,
-  when the arrival times have passed that limit.  (A Structured Streaming watermark
-  would follow the event times, so that one monitor whose clock runs ahead would
-  close the windows of all others.)
+  its window closed; later ones are dropped and counted.  The readings of open windows
+  are state of their patient and metric; a timer on the arrival times closes a window,
+  appends its statistics and deletes its state.  (Following the event times would let
+  one monitor whose clock runs ahead close the windows of all others.)
+
+Output of a batch goes to its own ``batch_epoch`` partition, which a replay of the
+batch replaces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from tillroll.plans.vitals import is_valid
+from tillroll.plans.vitals import FAULT_CODE
+from tillroll.session import ship_package
 from tillroll.sources.tables import VITAL_READINGS
 
 
@@ -36,69 +42,56 @@ def read_readings_stream(spark: SparkSession, source: str, files_per_batch: int
     return reader.parquet(source)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+def _write_batch(rows: DataFrame, epoch: int, path: str) -> None:
+    """Write one batch's rows to its own partition, which a replay of the batch replaces."""
+    (rows.withColumn("batch_epoch", F.lit(epoch).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_epoch").parquet(path))
+
+
+# State lies on disk, and a checkpoint holds what changed since the one before.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _run(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start the query with its state in ``STATE_STORE``; the session keeps its own settings."""
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        query = (writer.trigger(availableNow=True) if once else writer).start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
+    if once:
+        query.awaitTermination()
+    return query
 
 
-# Width of the reading-id ranges that partition the delivered-id index.
-ID_RANGE = 1_000_000
+def _deliver_once(stream: DataFrame, sink: str, transform: Callable[[DataFrame], DataFrame] = lambda first: first) -> DataStreamWriter:
+    """Writes the earliest copy of every reading_id, in the batch that brings the id first."""
+    batch_time = F.current_timestamp()  # the same for all rows of a batch, also when it is replayed
+    firsts = stream.withColumn("_seen", batch_time).groupBy("reading_id").agg(
+        F.min_by(F.struct(*stream.columns), "ingest_ts").alias("_reading"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
 
+    def deliver(batch: DataFrame, epoch: int) -> None:
+        _write_batch(transform(batch.where("_first = _last").select("_reading.*")), epoch, sink)
 
-def _deliver_once(sink: str, transform=None, id_range: int = ID_RANGE):
-    """foreachBatch function: earliest copy per id, minus ids delivered by earlier batches.
-
-    Delivered ids are also appended to an index beside the output
-    (``<sink>/_delivered_ids``), partitioned by id range.  A batch looks up only
-    the ranges its own ids fall in, so when ids grow with time the lookup reads
-    recent ranges (plus the few old ranges of late re-sends) instead of the whole
-    history.  Entries from a replayed batch are ignored by the ``batch_epoch``
-    filter, so a replay neither loses nor repeats readings.
-    """
-    index = sink.rstrip("/") + "/_delivered_ids"
-
-    def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        cols = batch.columns
-        first = (batch.groupBy("reading_id").agg(F.min_by(F.struct(*cols), F.col("ingest_ts")).alias("_r"))
-                 .select("_r.*")
-                 .withColumn("id_range", F.call_function("div", F.col("reading_id"), F.lit(id_range))))
-        if _path_exists(spark, index):
-            # The id ranges touched by one micro-batch: a short list of numbers.
-            touched = [r[0] for r in first.select("id_range").distinct().collect()]
-            delivered = (spark.read.parquet(index)
-                         .where(F.col("id_range").isin(touched) & (F.col("batch_epoch") < F.lit(epoch)))
-                         .select("reading_id"))
-            first = first.join(delivered, "reading_id", "left_anti")
-        first = first.persist()
-        out = transform(first.drop("id_range")) if transform else first.drop("id_range")
-        (out.withColumn("batch_epoch", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_epoch").parquet(sink))
-        (first.select("reading_id", "id_range", F.lit(epoch).cast("long").alias("batch_epoch"))
-         .write.mode("append").partitionBy("id_range").parquet(index))
-        first.unpersist()
-
-    return run
-
-
-def _run(query_writer, once: bool):
-    q = (query_writer.trigger(availableNow=True) if once else query_writer).start()
-    if once:
-        q.awaitTermination()
-    return q
+    return firsts.writeStream.outputMode("update").foreachBatch(deliver)
 
 
 def dedupe_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
-                  once: bool = True):
+                  once: bool = True) -> StreamingQuery:
     """Deliver each reading exactly once (earliest copy) from ``source`` to ``sink``."""
-    stream = read_readings_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(_deliver_once(sink)).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
+    return _run(_deliver_once(read_readings_stream(spark, source, files_per_batch), sink), checkpoint, once)
 
 
 def enrich_stream(spark: SparkSession, source: str, profiles: DataFrame, sink: str, checkpoint: str,
-                  files_per_batch: int | None = None, once: bool = True):
+                  files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Deliver each reading once, joined to static patient features (left join: unknown patients kept)."""
     features = profiles.select("patient_id", "age", "sex", "ward", "bmi")
 
@@ -106,88 +99,83 @@ def enrich_stream(spark: SparkSession, source: str, profiles: DataFrame, sink: s
         return first.join(features, "patient_id", "left").select(
             "reading_id", "patient_id", "metric", "value", "event_ts", "age", "sex", "ward", "bmi")
 
-    stream = read_readings_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(_deliver_once(sink, attach)).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
-
+    return _run(_deliver_once(read_readings_stream(spark, source, files_per_batch), sink, attach), checkpoint, once)
 
-DAY = 86_400_000_000  # microseconds
-READINGS_IN_WINDOWS = ("reading_id bigint, patient_id bigint, metric string, value double, ingest_ts timestamp, "
-                       "window_start timestamp, window_end timestamp, closes bigint, closes_day bigint, batch_epoch bigint")
-BATCHES = "clock bigint, late_readings bigint, batch_epoch bigint"
 
-
-def _write_batch(rows: DataFrame, epoch: int, path: str, *partitions: str) -> None:
-    """Write one batch's rows to its own partitions, which a replay of the batch replaces."""
-    (rows.withColumn("batch_epoch", F.lit(epoch).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions, "batch_epoch").parquet(path))
+OPEN_READINGS = "starts array<bigint>, closes array<bigint>, ids array<bigint>, readings array<double>"
+WINDOW_ROWS = ("patient_id bigint, metric string, start bigint, n_readings bigint, avg_value double, min_value double, "
+               "max_value double, late_readings bigint")
 
 
-def _close_windows(sink: str, every: str, lateness: str):
-    """foreachBatch function: append the windows whose lateness allowance ended in this batch.
+def close_windows(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a batch's readings of one patient and metric to the open windows, and give the windows whose time is up.
 
-    The clock is the latest arrival time so far.  On-time readings are kept beside the
-    output (``<sink>/_readings``), partitioned by the day on which their window closes,
-    and each batch reads those whose window closes between the clock of the batch
-    before and its own.  ``<sink>/_batches`` holds each batch's clock and late count.
+    Times are microseconds.  The last row, without a window, has the number of late readings, if any.
     """
-    readings, batches = (f"{sink.rstrip('/')}/{name}" for name in ("_readings", "_batches"))
-    clocks: dict[int, int] = {}  # by batch; only the first batch of a run reads the stored ones
-
-    def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        before = clocks.get(epoch - 1)
-        if before is None and _path_exists(spark, batches):
-            before = spark.read.schema(BATCHES).parquet(batches).where(F.col("batch_epoch") < epoch).agg(F.max("clock")).first()[0]
-        before = -(2**63) if before is None else before
-        w, arrived = F.window("event_ts", every), F.unix_micros("ingest_ts")
-        closes = F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {lateness}"))
-        placed = (batch.withColumn("_w", w).withColumns({"window_start": F.col("_w.start"), "window_end": F.col("_w.end")})
-                  .withColumn("closes", closes))
-        # A reading that was delivered out of order, after its window was appended, is late too.
-        late = (arrived > F.col("closes")) | (F.col("closes") < before)
-        latest = batch.agg(F.max(arrived)).first()[0]
-        clock = before if latest is None else max(before, latest)
-        n_late = placed.agg(F.count_if(late)).first()[0]
-
-        day = lambda micros: F.call_function("div", micros, F.lit(DAY))
-        on_time = placed.where(~late).select("reading_id", "patient_id", "metric", "value", "ingest_ts", "window_start",
-                                             "window_end", "closes", day(F.col("closes")).alias("closes_day"))
-        _write_batch(on_time, epoch, readings, "closes_day")
-        closed = spark.read.schema(READINGS_IN_WINDOWS).parquet(readings).where(
-            F.col("closes_day").between(day(F.lit(before)), day(F.lit(clock))) & (F.col("closes") >= before) & (F.col("closes") < clock))
-        firsts = (closed.groupBy("reading_id", "patient_id", "metric", "window_start", "window_end")
-                  .agg(F.min_by(F.col("value"), F.col("ingest_ts")).alias("value")))
-        stats = (firsts.where(is_valid(F.col("value")))
-                 .groupBy("patient_id", "metric", "window_start", "window_end")
-                 .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("avg_value"),
-                      F.min("value").alias("min_value"), F.max("value").alias("max_value")))
-        _write_batch(stats, epoch, sink)
-        _write_batch(spark.createDataFrame([(clock, n_late)], "clock bigint, late_readings bigint"), epoch, batches)
-        clocks.clear()
-        clocks[epoch] = clock
-
-    return run
+    opened = {i: (start, closes, value) for start, closes, i, value in zip(*state.get, strict=True)} if state.exists else {}
+    late = 0
+    for part in () if state.hasTimedOut else parts:
+        columns = (part[c].tolist() for c in ("arrived", "reading_id", "start", "closes", "value"))
+        for arrived, i, start, closes, value in sorted(zip(*columns, strict=True), key=lambda row: row[0]):
+            if arrived > closes:
+                late += 1
+            elif i not in opened:
+                opened[i] = (start, closes, None if value != value else value)
+    clock, closed, still = state.getCurrentWatermarkMs() * 1000, {}, {}
+    for i, (start, closes, value) in opened.items():
+        if closes >= clock:
+            still[i] = (start, closes, value)
+        elif value is not None and value != FAULT_CODE:
+            closed.setdefault(start, []).append(value)
+    if still:
+        starts, ends, values = zip(*still.values(), strict=True)
+        state.update((list(starts), list(ends), list(still), list(values)))
+        state.setTimeoutTimestamp(min(ends) // 1000 + 1)
+    elif state.exists:
+        state.remove()
+    rows = [(*key, start, len(v), sum(v) / len(v), min(v), max(v), 0) for start, v in closed.items()]
+    rows += [(*key, None, 0, None, None, None, late)] if late else []
+    if rows:
+        yield pd.DataFrame(rows, columns=[column.split()[0] for column in WINDOW_ROWS.split(", ")]).astype({"start": "Int64"})
 
 
 def downsample_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, every: str = "5 minutes",
-                      lateness: str = "10 minutes", files_per_batch: int | None = None, once: bool = True):
+                      lateness: str = "10 minutes", files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Append per-(patient, metric, window) statistics of valid readings as windows close.
 
     Returns the started (or, with ``once``, finished) query; ``late_readings`` gives the
-    number of readings it dropped as late.
+    number of readings it dropped as late, which batches that had any keep in ``<sink>/_late``.
     """
-    stream = read_readings_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(_close_windows(sink, every, lateness)).option("checkpointLocation", checkpoint)
-    query = _run(writer, once)
-    query.batches = f"{sink.rstrip('/')}/_batches"
+    ship_package(spark)
+    window, late_path = F.window("event_ts", every), f"{sink.rstrip('/')}/_late"
+    readings = (
+        read_readings_stream(spark, source, files_per_batch)
+        .withWatermark("ingest_ts", "1 second")  # the clock: arrival times, which files bring in order
+        .select("patient_id", "metric", "reading_id", "value", "ingest_ts", F.unix_micros("ingest_ts").alias("arrived"), window.alias("w"))
+        .select("*", F.unix_micros("w.start").alias("start"), F.unix_micros(F.col("w.end") + F.expr(f"INTERVAL {lateness}")).alias("closes")).drop("w")
+    )
+    closed = readings.groupBy("patient_id", "metric").applyInPandasWithState(close_windows, WINDOW_ROWS, OPEN_READINGS, "append", "EventTimeTimeout")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        start = F.timestamp_micros("start")
+        _write_batch(batch.where("start is not null").select(
+            "patient_id", "metric", start.alias("window_start"), (start + F.expr(f"INTERVAL {every}")).alias("window_end"),
+            "n_readings", "avg_value", "min_value", "max_value"), epoch, sink)
+        late = batch.where("late_readings > 0")
+        if not late.isEmpty():
+            _write_batch(late.select("patient_id", "metric", "late_readings"), epoch, late_path)
+        batch.unpersist()
+
+    query = _run(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, once)
+    query.late_path = late_path
     return query
 
 
-def late_readings(query) -> int:
+def late_readings(query: StreamingQuery) -> int:
     """Total readings that a downsampling stream dropped as late, in all its batches and before restarts too."""
     spark = SparkSession.active()
-    if not _path_exists(spark, query.batches):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(query.late_path)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return 0
-    return spark.read.schema(BATCHES).parquet(query.batches).agg(F.coalesce(F.sum("late_readings"), F.lit(0))).first()[0]
+    return spark.read.parquet(query.late_path).agg(F.coalesce(F.sum("late_readings"), F.lit(0))).first()[0]
