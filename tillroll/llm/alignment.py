@@ -10,6 +10,7 @@ so fragments of one document are put together in a tree of small steps.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache, reduce
 from itertools import accumulate
@@ -105,10 +106,26 @@ class Aligner:
         return a, list(accumulate(map(len, parts_a))), b, list(accumulate(map(len, parts_b)))
 
     def _word(self, word: str) -> tuple[str, bytes, int]:
-        """The word's groups, its links, and its numbers of tokens (of the second tokenizer times 2**32)."""
-        found = self.tokens(word)
-        fragment, links = fragment_of(*found)
-        return whole(fragment), np.array(links, np.int64).tobytes(), len(found[0]) | len(found[2]) << 32
+        """The word's groups, its links, and its numbers of tokens (of the second tokenizer times 2**32).
+
+        Gives what ``fragment_of`` would, in one pass; most of the time goes into words met for the first time.
+        """
+        a, b = self.encoder.encode_ordinary(word), self.library.encode("\n" + word)[self.skipped :]
+        parts_a, parts_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if b"".join(parts_a) != b"".join(parts_b):
+            return "", b"", 0
+        groups, links, from_a, from_b, j, ahead = [], array("q"), 0, 0, 0, 0
+        for i, part in enumerate(parts_a):
+            ahead += len(part)  # bytes of the first tokenizer's tokens beyond those of the second's
+            while ahead > 0:
+                ahead -= len(parts_b[j])
+                j += 1
+            if not ahead:
+                groups.append(f"{a[i]}|{b[from_b]}" if i == from_a and j == from_b + 1 else
+                              ",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b:j])))
+                links.append(a[i] << 32 | b[j - 1])
+                from_a, from_b = i + 1, j
+        return ";".join(groups), links.tobytes(), len(a) | len(b) << 32
 
 
 @lru_cache(maxsize=1)
@@ -157,18 +174,31 @@ def ranges(text: str, size: int) -> list[dict]:
 
 
 def align_range(text: str, skip: int, take: int, tool: Aligner) -> tuple[Fragment, bytes, int, int, bool]:
-    """The fragment of the tokens that end in a range, their links and numbers, and whether all words could be aligned."""
-    a, a_ends, b, b_ends, at, right = [], [], [], [], 0, True
-    for word in WORDS.findall(text):
-        ids_a, ends_a, ids_b, ends_b = tool.tokens(word)
-        right = right and bool(ids_a)
-        for ids, ends, all_ids, all_ends in ((ids_a, ends_a, a, a_ends), (ids_b, ends_b, b, b_ends)):
-            inside = [k for k, end in enumerate(ends) if skip < at + end <= skip + take]
-            all_ids += [ids[k] for k in inside]
-            all_ends += [at + ends[k] for k in inside]
-        at += len(word.encode())
-    fragment, links = fragment_of(a, a_ends, b, b_ends)
-    return fragment, np.array(links, np.int64).tobytes(), len(a), len(b), right
+    """The fragment of the tokens that end in a range, their links and numbers, and whether all words could be aligned.
+
+    Only the words at the ends of the range can be cut by it.
+    """
+    words, end = WORDS.findall(text), skip + take
+
+    def part(word: str, at: int) -> tuple[Fragment, bytes, int, int, bool]:
+        def inside(ids: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
+            kept = [k for k, to in enumerate(ends) if skip < at + to <= end]
+            return [ids[k] for k in kept], [ends[k] for k in kept]
+
+        all_a, all_a_ends, all_b, all_b_ends = tool.tokens(word)
+        (a, a_ends), (b, b_ends) = inside(all_a, all_a_ends), inside(all_b, all_b_ends)
+        fragment, links = fragment_of(a, a_ends, b, b_ends)
+        return fragment, np.array(links, np.int64).tobytes(), len(a), len(b), bool(all_a)
+
+    size = len(text.encode())
+    first = [part(words.pop(0), 0)] if skip else []
+    last = [part(words[-1], size - len(words.pop().encode()))] if words and size > end else []
+    known = [tool.words[word] for word in words]
+    n = sum(count for _, _, count in known)
+    middle = (Fragment(closes=True, groups=";".join(groups for groups, _, _ in known)), b"".join(links for _, links, _ in known),
+              n & 0xFFFFFFFF, n >> 32, all(groups for groups, _, _ in known))
+    fragments, links, n_a, n_b, right = zip(*first, *([middle] if known else []), *last, strict=True)
+    return reduce(join, fragments), b"".join(links), sum(n_a), sum(n_b), all(right)
 
 
 def _flat(fragment: Fragment) -> dict:
@@ -204,7 +234,7 @@ def _align_long(docs: DataFrame, tool: Callable[[], Aligner], size: int) -> Data
     while last:
         fragments = fragments.groupBy("row", F.floor(F.col("no") / FAN_IN).alias("_to")).applyInArrow(_join_rows, f"row bigint, no bigint, {FRAGMENT}")
         last //= FAN_IN
-    groups = F.concat_ws(";", F.concat_ws("|", "head_a", "head_b"), F.when(F.col("groups") != "", F.col("groups")))
+    groups = F.concat_ws(";", F.when(F.col("head_a") != "", F.concat_ws("|", "head_a", "head_b")), F.when(F.col("groups") != "", F.col("groups")))
     right, none = F.col("right"), F.array().cast(LINKS)
     return fragments.join(sums, "row").select(
         "row", F.when(right, groups).otherwise("").alias("groups"), *(F.when(right, F.col(n)).otherwise(0).alias(n) for n in ("n_a", "n_b")),
