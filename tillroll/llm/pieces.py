@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -90,6 +91,24 @@ class PieceEncoder:
             ids.frombytes(b"".join(map(self.cache.__getitem__, self.words.findall(MARK + text.replace(" ", MARK)))))
         return ids
 
+    def forget(self) -> None:
+        """Drop what was learned from the texts of a task; the model stays."""
+        self.pairs.clear()
+        self.cache.forget()
+
+
+def _coded(coder: PieceEncoder, texts: pa.Array, end_id: bool) -> pa.Array:
+    ends = [coder.library.eos_id()] if end_id else []
+    ids, starts, decoded = array("i"), [0], []
+    for value in texts:
+        found = coder.encode(value.as_py() or "")
+        found.extend(ends)
+        ids += found
+        starts.append(len(ids))
+        decoded.append(coder.library.decode(found.tolist()))
+    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+    return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
 
 @lru_cache(maxsize=1)
 def encoder(model_bytes: bytes) -> PieceEncoder:
@@ -109,18 +128,11 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", end_id:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def pieces(texts: pa.Array) -> pa.Array:
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = encoder(shared.value)
-        ends = [coder.library.eos_id()] if end_id else []
-        ids, starts, decoded = array("i"), [0], []
-        for value in texts:
-            found = coder.encode(value.as_py() or "")
-            found.extend(ends)
-            ids += found
-            starts.append(len(ids))
-            decoded.append(coder.library.decode(found.tolist()))
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        for texts in batches:
+            yield _coded(coder, texts, end_id)
+        coder.forget()
 
     columns = [c for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*columns, pieces(F.col(text)).alias("_pieces")).select(*columns, "_pieces.ids", "_pieces.decoded")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 
 class WordCache(dict):
     """Maps a piece of text to what ``encode`` makes of it; misses are filled on lookup.
@@ -21,6 +23,7 @@ class WordCache(dict):
         """Give the memory back, at the end of a task: workers live on into stages that need theirs."""
         self.clear()
         self._old = {}
+        pa.default_memory_pool().release_unused()
 
     def __missing__(self, word: str) -> bytes:
         found = self._old.get(word)
