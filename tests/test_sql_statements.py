@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import lake, normalize, relational, vitals, warehouse, warehouse_reports
+from tillroll.plans import customers, lake, normalize, relational, vitals, wards, warehouse, warehouse_reports
 
 CASES = [
     (normalize.customers_table, normalize.RESOLVED_CUSTOMERS_SQL),
@@ -65,6 +65,9 @@ CASES = [
     (vitals.time_range_scan, vitals.READINGS_TIME_RANGE_SQL),
     (vitals.downsample_readings, vitals.HOURLY_READINGS_SQL),
     (vitals.nightly_summary_extract, vitals.DAILY_WARD_SUMMARY_SQL),
+    (customers.customer_360, customers.CUSTOMER_360_SQL),
+    (customers.bought_together, customers.BOUGHT_TOGETHER_SQL),
+    (wards.ward_monthly_report, wards.WARD_MONTHS_SQL),
 ]
 
 

@@ -3,8 +3,7 @@
 Pipeline: profile the raw text, clean it (multi-format dates, canonical
 categories, imputed store cities), quarantine rows that break a rule, build four
 dimensions with dense surrogate keys and load a sales fact partitioned by month.
-Reports aggregate accepted sales first and attach small dimension attributes
-afterwards, so joins see one row per group instead of one per sale.
+Reports read the stored star (``stored_star``), so the feed is cleaned once for all of them.
 """
 
 from __future__ import annotations
@@ -153,11 +152,8 @@ def dim_date(accepted: DataFrame) -> DataFrame:
 
 
 def store_city_counts(accepted: DataFrame) -> DataFrame:
-    """Accepted rows per (store, trimmed non-blank city or null), with revenue and units."""
-    return accepted.groupBy("store_name", blank_to_null(F.col("store_city")).alias("_city")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum((F.col("units_sold") * F.col("unit_price")).cast(AMOUNT)).alias("_rev"),
-        F.sum("units_sold").alias("_units"))
+    """Accepted rows per (store, trimmed non-blank city or null)."""
+    return accepted.groupBy("store_name", blank_to_null(F.col("store_city")).alias("_city")).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def store_attributes_from_counts(counts: DataFrame, raw: DataFrame, geo: DataFrame) -> DataFrame:
@@ -352,6 +348,32 @@ def load_star(spark: SparkSession, base: str, with_month: bool = False) -> dict[
     return tables
 
 
+_STARS: dict[tuple[str, str], tuple] = {}  # (application, folder of tables) -> (state of its files, folder of the star)
+
+
+def _files_state(spark: SparkSession, *paths: str) -> tuple:
+    """Number of files and a digest of their paths, sizes and times; contents are not read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), digest).first())
+
+
+def stored_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Readers over the star that this application has loaded from ``base``'s feed, for reports.
+
+    The first report loads it; it is loaded again when files of the feed or of the
+    city lookup have changed.  The fact keeps its ``sale_month`` partition column.
+    """
+    sources = [os.path.join(base, "retail_txns.parquet"), os.path.join(base, "store_geo.parquet")]
+    key, state = (spark.sparkContext.applicationId, base), _files_state(spark, *sources)
+    known, out = _STARS.get(key, (None, None))
+    if known != state or not _path_exists(spark, os.path.join(out, "fact_sales", "_SUCCESS")):
+        out = work_dir(spark, "star")
+        star_load_job(spark, *sources, out)
+        _STARS[key] = (state, out)
+    return {name: spark.read.parquet(os.path.join(out, name)) for name in STAR_PRIMARY}
+
+
 # ---------------------------------------------------------------- incremental loads
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -388,9 +410,9 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
     rerunning a date replaces only that date; a group's dates are recorded in
     ``loaded_dates`` after its write completes, with the count and a digest of their
     rows, and a restarted run continues at the first date not yet recorded.  A date
-    whose rows have changed since, as by a sale that arrived late, is loaded again, so
-    the feed must hold all sales of every date in it; dates that it lacks stay as
-    loaded.  The accepted rows are staged once to reliable storage, so no write
+    whose rows have changed since, as by a sale that arrived late or is rejected now, is
+    loaded again, so the feed must hold all sales of every date in it; dates that it
+    lacks stay as loaded.  The accepted rows are staged once to reliable storage, so no write
     overwrites what it reads.  ``max_dates`` stops after that many dates, those loaded
     again included.  Returns the number of dates loaded.
 
@@ -403,11 +425,18 @@ def daily_fact_load_job(spark: SparkSession, raw_path: str, output_path: str, ma
     log_path = os.path.join(output_path, "loaded_dates")
     done, last_load = _loaded_dates(spark, log_path)
     states = _date_states(staged)
+    # Dates whose sales have all been rejected since they were loaded.
+    gone = [k for k, state in done.items() if k not in states and (state is None or state[0])]
+    if gone:
+        in_feed = raw.select(date_key(parse_date_multi(F.col("date"))).alias("date_key")).where(F.col("date_key").isin(gone)).distinct()
+        states |= {r.date_key: (0, None) for r in in_feed.collect()}
     pending = sorted(k for k, state in states.items() if done.get(k) != state)
     if max_dates is not None:
         pending = pending[:max_dates]
     for i in range(0, len(pending), dates_per_write):
         group = pending[i:i + dates_per_write]
+        for emptied in (k for k in group if not states[k][0]):
+            staged.where(F.lit(False)).drop("sale_date", "date_key").write.mode("overwrite").parquet(f"{fact_path}/date_key={emptied}")
         (staged.where(F.col("date_key").isin(group)).drop("sale_date")
          .repartition("date_key")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(fact_path))

@@ -3,11 +3,8 @@
 Every function takes ``(spark, base)`` where ``base`` is a folder holding the
 ``retail_txns`` feed and the ``store_geo`` lookup.
 
-Sales reports group accepted sales by business key (store name, product name,
-sale date) before attaching dimension attributes.  Surrogate keys are assigned
-one-to-one in business-key order, so this equals grouping the fact by surrogate
-key, while the joins see one row per group rather than one per sale and no key
-assignment is needed on the report path.
+Sales reports read the stored star.  They sum up the fact by surrogate key before
+attaching dimension attributes, so joins see one row per group rather than one per sale.
 """
 
 from __future__ import annotations
@@ -17,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import half_up_quotient
-from tillroll.functions.text import canonical_category
 from tillroll.operators import constraints as C
 from tillroll.operators.tables import period_change, top_k, union_all
 from tillroll.plans import warehouse as W
@@ -163,37 +159,25 @@ def _sales(spark: SparkSession, base: str) -> DataFrame:
     return W.sale_measures(_accepted(spark, base))
 
 
-def _months(sales: DataFrame) -> DataFrame:
-    d = F.col("sale_date")
-    return sales.withColumn("year", F.year(d).cast(SMALL)).withColumn("month_number", F.month(d).cast(SMALL))
-
-
 def _month_name(month_number: str = "month_number") -> F.Column:
     return F.date_format(F.make_date(F.lit(2000), F.col(month_number), F.lit(1)), "MMMM")
 
 
-def _product_months(accepted: DataFrame) -> DataFrame:
-    """Accepted sales per (year, month, product): revenue, units, rows and the latest raw row's category.
-
-    Reports read both their measures and each product's category from this one
-    aggregate, so the feed is scanned and de-duplicated once per report.
-    """
-    sales = _months(accepted.withColumn("_amount", (F.col("units_sold") * F.col("unit_price")).cast(W.AMOUNT)))
-    return sales.groupBy("year", "month_number", "product_name").agg(
-        F.sum("_amount").alias("_rev"), F.sum("units_sold").alias("_units"), F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(W.latest_key().alias("k"), F.col("category").alias("c")), W.latest_key()).alias("_latest"))
+def _totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, units and number of stored sales per ``keys``."""
+    return sales.groupBy(*keys).agg(F.sum("total_sale_amount").alias("_rev"), F.sum("units_sold").alias("_units"), F.count(F.lit(1)).alias("_n"))
 
 
-def _product_categories(product_months: DataFrame) -> DataFrame:
-    """Canonical category of each product's latest accepted row, from the per-month aggregate."""
-    latest = product_months.groupBy("product_name").agg(F.max("_latest").alias("_l"))
-    return latest.select("product_name", canonical_category(F.col("_l.c")).alias("category"))
+def _with_months(totals: DataFrame) -> DataFrame:
+    """``totals`` by ``sale_month`` (yyyymm, the fact's partition column) with year and month number."""
+    month = F.col("sale_month")
+    return totals.withColumns({"year": F.floor(month / 100).cast(SMALL), "month_number": (month % 100).cast(SMALL)})
 
 
 def monthly_category(spark: SparkSession, base: str) -> DataFrame:
     """Revenue, units and mean transaction value per category and calendar month."""
-    pm = _product_months(_accepted(spark, base)).checkpoint(eager=True)
-    agg = (pm.join(_product_categories(pm), "product_name")
+    star = W.stored_star(spark, base)
+    agg = (_with_months(_totals(star["fact_sales"], "sale_month", "product_key")).join(star["dim_product"], "product_key")
            .groupBy("year", "month_number", "category")
            .agg(F.sum("_rev").cast(REVENUE).alias("total_revenue"),
                 F.sum("_units").cast("bigint").alias("total_units_sold"), F.sum("_n").alias("_n")))
@@ -204,16 +188,10 @@ def monthly_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _store_totals(spark: SparkSession, base: str) -> DataFrame:
-    raw = _raw(spark, base)
-    # One small aggregate feeds the totals, the store list and the city vote; it is
-    # staged so the feed is classified once instead of once per use.
-    counts = W.store_city_counts(W.accepted_rows(raw)).checkpoint(eager=True)
-    totals = counts.groupBy("store_name").agg(
-        F.sum("_rev").cast(REVENUE).alias("total_revenue"),
-        F.sum("_n").alias("total_transactions"),
-        F.sum("_units").cast("bigint").alias("total_units_sold"))
-    stores = W.store_attributes_from_counts(counts, raw, _geo(spark, base))
-    return totals.join(stores, "store_name")
+    star = W.stored_star(spark, base)
+    return _totals(star["fact_sales"], "store_key").join(star["dim_store"], "store_key").select(
+        "store_name", "city", "region", F.col("_rev").cast(REVENUE).alias("total_revenue"),
+        F.col("_n").alias("total_transactions"), F.col("_units").cast("bigint").alias("total_units_sold"))
 
 
 def top_stores(spark: SparkSession, base: str, k: int = 2) -> DataFrame:
@@ -238,10 +216,8 @@ def top_stores_with_ties(spark: SparkSession, base: str, k: int = 2) -> DataFram
 
 
 def _monthly(spark: SparkSession, base: str) -> DataFrame:
-    sales = _months(_sales(spark, base))
-    return sales.groupBy("year", "month_number").agg(
-        F.sum("total_sale_amount").cast(REVENUE).alias("current_revenue"),
-        F.sum("units_sold").cast("bigint").alias("current_units"))
+    return _with_months(_totals(W.stored_star(spark, base)["fact_sales"], "sale_month")).select(
+        "year", "month_number", F.col("_rev").cast(REVENUE).alias("current_revenue"), F.col("_units").cast("bigint").alias("current_units"))
 
 
 def _period_change(monthly: DataFrame, within_year: bool) -> DataFrame:
@@ -268,8 +244,8 @@ def month_over_month_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, base: str) -> DataFrame:
-    pm = _product_months(_accepted(spark, base)).checkpoint(eager=True)
-    return (pm.join(_product_categories(pm), "product_name").groupBy("category")
+    star = W.stored_star(spark, base)
+    return (_totals(star["fact_sales"], "product_key").join(star["dim_product"], "product_key").groupBy("category")
             .agg(F.sum("_rev").cast(REVENUE).alias("gross_revenue"), F.sum("_units").cast("bigint").alias("total_units"))
             .orderBy(F.desc("gross_revenue"), "category"))
 

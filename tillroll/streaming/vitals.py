@@ -15,6 +15,8 @@ nor repeats output.
   are state of their patient and metric; a timer on the arrival times closes a window,
   appends its statistics and deletes its state.  (Following the event times would let
   one monitor whose clock runs ahead close the windows of all others.)
+* ``patient_state_stream`` keeps the latest valid value of every patient and metric;
+  ``patient_state`` reads them beside the static profiles.
 
 Output of a batch goes to its own ``batch_epoch`` partition, which a replay of the
 batch replaces.
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from tillroll.plans.vitals import FAULT_CODE
+from tillroll.plans.vitals import FAULT_CODE, STAY_METRICS, is_valid
 from tillroll.session import ship_package
 from tillroll.sources.tables import VITAL_READINGS
 
@@ -72,14 +74,15 @@ def _run(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuer
     return query
 
 
-def _deliver_once(stream: DataFrame, sink: str, transform: Callable[[DataFrame], DataFrame] = lambda first: first) -> DataStreamWriter:
+def _deliver_once(stream: DataFrame, sink: str, transform: Callable[[DataFrame], DataFrame] = lambda first: first,
+                  write: Callable[[DataFrame, int, str], None] = _write_batch) -> DataStreamWriter:
     """Writes the earliest copy of every reading_id, in the batch that brings the id first."""
     batch_time = F.current_timestamp()  # the same for all rows of a batch, also when it is replayed
     firsts = stream.withColumn("_seen", batch_time).groupBy("reading_id").agg(
         F.min_by(F.struct(*stream.columns), "ingest_ts").alias("_reading"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
 
     def deliver(batch: DataFrame, epoch: int) -> None:
-        _write_batch(transform(batch.where("_first = _last").select("_reading.*")), epoch, sink)
+        write(transform(batch.where("_first = _last").select("_reading.*")), epoch, sink)
 
     return firsts.writeStream.outputMode("update").foreachBatch(deliver)
 
@@ -102,6 +105,41 @@ def enrich_stream(spark: SparkSession, source: str, profiles: DataFrame, sink: s
     return _run(_deliver_once(read_readings_stream(spark, source, files_per_batch), sink, attach), checkpoint, once)
 
 
+LATEST = "patient_id bigint, metric string, latest struct<event_ts: timestamp, reading_id: bigint, value: double>, epoch bigint"
+
+
+def _keep_latest(readings: DataFrame, epoch: int, sink: str) -> None:
+    """Merge a batch into the latest values and store them in one of two folders, by turns.
+
+    A replayed batch finds the values from before it in the other folder, and so do
+    readers while it writes.
+    """
+    now, before = (f"{sink.rstrip('/')}/{(epoch + i) % 2}" for i in (0, 1))
+    latest = readings.where(is_valid(F.col("value"))).select("patient_id", "metric", F.struct("event_ts", "reading_id", "value").alias("latest"))
+    if epoch:
+        latest = latest.unionByName(readings.sparkSession.read.schema(LATEST).parquet(before).drop("epoch"))
+    (latest.groupBy("patient_id", "metric").agg(F.max("latest").alias("latest")).withColumn("epoch", F.lit(epoch).cast("bigint"))
+     .write.mode("overwrite").parquet(now))
+
+
+def patient_state_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
+                         once: bool = True) -> StreamingQuery:
+    """Keep the latest valid reading (by event time, then reading_id) of every patient and metric in ``sink``.
+
+    Each reading counts once, however late it arrives; an older one never replaces a newer.
+    """
+    return _run(_deliver_once(read_readings_stream(spark, source, files_per_batch), sink, write=_keep_latest), checkpoint, once)
+
+
+def patient_state(spark: SparkSession, sink: str, profiles: DataFrame) -> DataFrame:
+    """One row per patient with a valid reading: its current vital signs and its static record, if any."""
+    stored = spark.read.schema(LATEST).parquet(f"{sink.rstrip('/')}/[01]")
+    newest = stored.agg(F.max("epoch")).first()[0]
+    current = stored.where(F.col("epoch") == F.lit(newest)).groupBy("patient_id").agg(
+        *(F.max(F.when(F.col("metric") == m, F.col("latest.value"))).alias(m) for m in STAY_METRICS), F.max("latest.event_ts").alias("last_event_ts"))
+    return current.join(profiles.select("patient_id", "age", "sex", "ward", "bmi", "conditions"), "patient_id", "left")
+
+
 OPEN_READINGS = "starts array<bigint>, closes array<bigint>, ids array<bigint>, readings array<double>"
 WINDOW_ROWS = ("patient_id bigint, metric string, start bigint, n_readings bigint, avg_value double, min_value double, "
                "max_value double, late_readings bigint")
