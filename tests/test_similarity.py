@@ -92,3 +92,11 @@ def test_chunk_laws_and_keywords(spark):
     kw = spark.createDataFrame([(1, "Cricket, cricket and COOKING!"), (2, "crickets"), (3, None)], "id bigint, t string")
     got = {r.id: r.matched_terms for r in keyword_matches(kw, "id", "t", ["cricket", "Cooking"]).collect()}
     assert got == {1: 2}
+
+
+def test_vectors_are_neither_copied_nor_broadcast(spark):
+    rows = _frame(spark, range(60), ["x"] * 60, np.eye(60, 8))
+    scored = S.blocked_cosines(rows, rows, "id", "id", "v", block_rows=16)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+    assert scored.count() == 3600
