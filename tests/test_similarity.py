@@ -100,3 +100,9 @@ def test_vectors_are_neither_copied_nor_broadcast(spark):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" in plan and "Exchange" not in plan
     assert scored.count() == 3600
+
+
+def test_copies_leave_few_candidates(spark):
+    rows = _frame(spark, range(200), ["x"] * 200, np.ones((200, 8)))
+    found = S.blocked_cosines(rows.where("id < 3"), rows, "id", "id", "v", keep_top=2).collect()
+    assert {(r.query_id, r.sent_id) for r in found} >= {(q, c) for q in range(3) for c in (0, 1)} and len(found) < 60
