@@ -51,3 +51,11 @@ def test_rank_within_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.desc("score"), F.asc("id"))
     want = {(r.g, r.id): r.pos for r in df.withColumn("pos", F.row_number().over(w)).collect()}
     assert mine == want
+
+
+def test_ranked_rows_stay_where_they_are(spark):
+    from tillroll.operators.keys import rank_within
+
+    ranked = rank_within(spark.range(1000).selectExpr("id % 3 AS g", "id"), "g", ["id"], "pos")
+    assert "SortMergeJoin" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert ranked.where("pos != id div 3 + 1").isEmpty()
