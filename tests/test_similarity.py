@@ -106,3 +106,10 @@ def test_copies_leave_few_candidates(spark):
     rows = _frame(spark, range(200), ["x"] * 200, np.ones((200, 8)))
     found = S.blocked_cosines(rows.where("id < 3"), rows, "id", "id", "v", keep_top=2).collect()
     assert {(r.query_id, r.sent_id) for r in found} >= {(q, c) for q in range(3) for c in (0, 1)} and len(found) < 60
+
+
+def test_best_rows_of_many_queries_without_broadcast(spark):
+    rows = _frame(spark, range(90), ["x"] * 90, np.random.default_rng(1).normal(size=(90, 8)))
+    best = S.top_k(rows, rows, "id", "id", "v", 1)
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.query_id, r.sent_id) for r in best.collect()) == [(i, i) for i in range(90)]
