@@ -113,3 +113,11 @@ def test_best_rows_of_many_queries_without_broadcast(spark):
     best = S.top_k(rows, rows, "id", "id", "v", 1)
     assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.query_id, r.sent_id) for r in best.collect()) == [(i, i) for i in range(90)]
+
+
+def test_cells_fitted_on_a_part_hold_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(S, "FIT_ROWS", 150)
+    vectors = np.random.default_rng(2).normal(size=(400, 4))
+    rows = _frame(spark, range(400), ["x"] * 400, vectors)
+    found = S.ann_top_k(rows, rows, "id", "id", "v", 3).collect()
+    assert len(found) == 1200 and {r.query_id for r in found if r.sent_id == r.query_id} == set(range(400))
