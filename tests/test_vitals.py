@@ -109,3 +109,14 @@ def test_windows_close_once_with_first_copies():
     assert closed.iloc[0, 2:].tolist() == [0, 2, 5.0, 3.0, 7.0, 0] and len(closed) == 1 and state.get[2] == [6]
     state.clock = 200
     assert list(close_windows((7, "spo2"), [], state))[0]["n_readings"].tolist() == [1] and not state.exists
+
+
+def test_patients_of_a_group_have_windows_of_their_own():
+    from types import SimpleNamespace
+
+    from tillroll.streaming.vitals import OPEN_READINGS, close_windows
+
+    rows = [(0, 50, 1, 5.0, 4, "7", "spo2"), (0, 50, 1, 6.0, 4, "8", "spo2"), (0, 50, 2, 9.0, 4, "8", "spo2"), (0, 50, 3, 1.0, 60, None, "spo2")]
+    state = SimpleNamespace(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 1)
+    found = next(close_windows((3,), [pd.DataFrame(rows, columns=list(OPEN_READINGS))], state))
+    assert found[["patient", "n_readings", "late_readings"]].values.tolist() == [["7", 1, 0], ["8", 2, 0], [None, 0, 1]]
