@@ -84,3 +84,15 @@ def test_questions_find_passages_on_their_subject(spark, sf, encoder):
     asked = spark.createDataFrame([(7, "Is there a rule on patent?"), (8, "What happens on payment?"), (9, "???")], "question_id bigint, text string")
     found = passages.answers(asked, texts, encoder, "agreement_id", k=1).collect()
     assert sorted((r.question_id, r.agreement_id) for r in found) == [(7, 1), (8, 2)]
+
+
+def test_encoder_takes_few_texts_at_once(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from tillroll.functions import encoders
+
+    texts, encoder = pa.array(["a b", None, "b", "", "a a b"]), encoders.PieceEncoder(["a", "b"], np.eye(2))
+    whole = encoder(texts)
+    monkeypatch.setattr(encoders, "TEXTS", 2)
+    assert encoder(texts).equals(whole) and encoder(texts[:0]).equals(whole[:0])

@@ -23,6 +23,7 @@ WORD = re.compile(r"[^\W_]+")
 CONTINUED = "##"  # begins a piece that goes on with a word
 MOST_PIECES = 200_000  # a vocabulary is sent to every task
 CELLS = 4_000_000  # of the matrix of piece counts that is held at once
+TEXTS = 500  # whose words are held at once
 
 
 class PieceEncoder:
@@ -51,6 +52,9 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Null texts have no vector, texts without a known piece one of zeros."""
+        return pa.concat_arrays([self._encoded(texts.slice(first, TEXTS)) for first in range(0, max(1, len(texts)), TEXTS)])
+
+    def _encoded(self, texts: pa.Array) -> pa.Array:
         words = [WORD.findall(plain(text.as_py() or "")) for text in texts]
         row = np.repeat(np.arange(len(words)), list(map(len, words)))
         coded = pa.array([w for found in words for w in found], pa.string()).dictionary_encode()
