@@ -53,3 +53,16 @@ def test_upsert_keeps_keys_and_appends_new_stores(spark):
                                        ["store_name"]).collect()}
     assert got == {"B store": (1, "Z", "North"), "D store": (2, "Y", "West"), "A store": (3, "X", "East"),
                    "C store": (4, None, None)}
+
+
+def test_star_reads_staged_rows_where_they_are(spark, odd, monkeypatch):
+    from tillroll.plans import warehouse as W
+    from tillroll.sources.tables import read_table
+
+    raw, stored = W.raw_feed(spark, odd), []
+    classified = W.classify(raw).checkpoint()
+    store = type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda self, *a, **named: (stored.append(self.columns), store(self, *a, **named))[1])
+    star = W.build_star(raw, read_table(spark, odd, "store_geo"), classified)
+    assert stored and not any("store_city" in columns for columns in stored)
+    assert star["fact_sales"].count() == classified.where("reason is null").count()
