@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -78,6 +79,13 @@ def _aligned(text, tokenizer, library, a_bytes):
     return ";".join(groups), links, len(a), len(b)
 
 
+def test_tokens_of_few_texts_are_held_at_once():
+    batch = pa.RecordBatch.from_pydict({"row": range(600), "text": [f"w{i}" for i in range(600)]})
+    found = list(alignment.in_parts([batch], 256, ["row"], lambda part: pa.StructArray.from_arrays([part.column("text")], ["groups"])))
+    assert [part.num_rows for part in found] == [256, 256, 88]
+    assert pa.Table.from_batches(found).to_pydict() == {"row": [*range(600)], "groups": [f"w{i}" for i in range(600)]}
+
+
 @pytest.mark.parametrize("size", [1 << 15, 7])
 def test_alignment_matches_whole_texts(spark, size):
     definition, model = token_files.tokenizer_file(), pieces.model_file()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -31,6 +31,7 @@ from tillroll.session import ship_package
 RANGE_CHARS = 1 << 15
 FAN_IN = 16
 WORDS_KEPT = 150_000  # words whose alignment a Python worker remembers at least
+TEXTS_AT_ONCE, RANGES_AT_ONCE = 256, 32  # whose tokens a task holds; they take several times the room of the text
 COUNTS_SENT = 1_000_000  # rows of pair counts that every executor may hold
 # Both tokenizers always part a text between a visible character and a following space or line feed.
 WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*(?:\S+|\Z))*|\s+")
@@ -142,7 +143,16 @@ def _lists(links: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"]))
 
 
-def _align_short(texts: pa.Array, words: WordCache) -> pa.Array:
+def in_parts(batches: Iterable[pa.RecordBatch], size: int, keep: list[str], found: Callable[[pa.RecordBatch], pa.StructArray]) -> Iterator[pa.RecordBatch]:
+    """The columns ``keep`` and what is ``found`` for every row, ``size`` rows at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, size):
+            part = batch.slice(first, size)
+            new = found(part)
+            yield pa.RecordBatch.from_arrays([*map(part.column, keep), *new.flatten()], [*keep, *(field.name for field in new.type)])
+
+
+def _align_short(texts: pa.Array, words: WordCache) -> pa.StructArray:
     groups, links, sizes = [], [], []
     for value in texts:
         text = value.as_py()
@@ -219,15 +229,15 @@ def _align_long(docs: DataFrame, tool: Callable[[], Aligner], size: int) -> Data
     cut = F.arrow_udf(lambda texts: pa.array([ranges(text.as_py(), size) for text in texts], cut_type),
                       "array<struct<no int, text string, skip int, take int>>")
 
-    @F.arrow_udf(f"struct<{FRAGMENT}, n_a bigint, n_b bigint, right boolean, links {LINKS}>")
-    def align(texts: pa.Array, skips: pa.Array, takes: pa.Array) -> pa.Array:
-        found = [align_range(*(value.as_py() for value in row), tool()) for row in zip(texts, skips, takes, strict=True)]
+    def aligned(part: pa.RecordBatch) -> pa.StructArray:
+        found = [align_range(*(value.as_py() for value in row), tool()) for row in zip(*map(part.column, ("text", "skip", "take")), strict=True)]
         rows = [_flat(fragment) | {"n_a": n_a, "n_b": n_b, "right": right} for fragment, _, n_a, n_b, right in found]
         table = pa.Table.from_pylist(rows).append_column("links", _lists([links for _, links, *_ in found]))
         return table.to_struct_array().combine_chunks()
 
     parts = docs.select("row", F.inline(cut("text"))).repartition("row", "no")
-    parts = stored(parts.select("row", "no", align("text", "skip", "take").alias("found")).select("row", "no", "found.*"))
+    parts = stored(parts.mapInArrow(lambda batches: in_parts(batches, RANGES_AT_ONCE, ["row", "no"], aligned),
+                                    f"row bigint, no int, {FRAGMENT}, n_a bigint, n_b bigint, right boolean, links {LINKS}"))
     sums = parts.groupBy("row").agg(F.min("right").alias("right"), F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"),
                                     F.flatten(F.collect_list("links")).alias("links"))
     fragments, last = parts.drop("n_a", "n_b", "right", "links"), parts.agg(F.max("no")).first()[0] or 0
@@ -256,10 +266,11 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((definition, model))
     tool = lambda: aligner(*shared.value)
-    short = F.arrow_udf(lambda texts: _align_short(texts, tool().words), f"struct<groups string, n_a bigint, n_b bigint, links {LINKS}>")
+    short = lambda batches: in_parts(batches, TEXTS_AT_ONCE, ["row", "key"], lambda part: _align_short(part.column("text"), tool().words))
     rows = with_row(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "row")
     is_long = F.coalesce(F.length("text"), F.lit(0)) > size
-    found = rows.where(~is_long).select("row", "key", short("text").alias("found")).select("row", "key", "found.*")
+    found = rows.where(~is_long).mapInArrow(
+        short, f"row bigint, key {rows.schema['key'].dataType.simpleString()}, groups string, n_a bigint, n_b bigint, links {LINKS}")
     long = rows.where(is_long)
     found = found.unionByName(_align_long(long, tool, size).join(long.select("row", "key"), "row"))
     return found.withColumnRenamed("key", key)
