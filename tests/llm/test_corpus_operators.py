@@ -3,8 +3,10 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -132,6 +134,33 @@ def test_repeats_at_every_place_of_a_document_in_its_own_partition(spark):
     assert marked(f"{PROSE[:80]}1{PROSE}", PROSE) == {0: f"{PROSE[:80]}1{PROSE}", 1: ""}
 
 
+def test_seeds_of_a_large_batch_take_no_more_memory_than_those_of_a_part(monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 1 << 20)
+    letters = np.random.default_rng(1).integers(97, 123, 8 << 20).astype(np.uint8).tobytes().decode()
+
+    def peak(size: int) -> int:
+        texts = pa.array([letters[i : i + 4096] for i in range(0, size, 4096)])
+        batch = pa.record_batch({"_row": pa.array(range(len(texts))), "text": texts})
+        tracemalloc.start()
+        for _ in repeats._by_parts(repeats._send_seeds, 8)(iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(8 << 20) < 1.2 * peak(1 << 20)
+
+
+def test_passages_hold_the_text_of_their_place_in_every_part(monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 500)
+    texts = [f"{i} {PROSE[i:]}" for i in range(9)]
+    whole = pa.array([[0, len(t)] for t in texts], pa.list_(pa.int32()))
+    batch = pa.record_batch({"_row": pa.array(range(10, 19)), "_id": pa.array(range(9)), "text": pa.array(texts), "spans": whole})
+    sent = [r for part in repeats._by_parts(repeats._send_passages, 3)(iter([batch])) for r in part.to_pylist() if r["passage"]]
+    assert {r["_id"] for r in sent} == set(range(9))
+    assert all(r["passage"].decode() == texts[r["_id"]][r["first"] : r["last"] + 50] and r["_row"] == r["_id"] + 10 for r in sent)
+
+
 def test_suffix_classes():
     rng = np.random.default_rng(1)
     text = rng.integers(97, 99, 4000).astype(np.uint8)

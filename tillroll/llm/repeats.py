@@ -9,7 +9,7 @@ difference cover for long ties (``suffix_blocks``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +23,36 @@ from tillroll.session import ship_package
 
 LENGTH = 50
 SEED = 20
-SLICE_BYTES = 2 << 20  # text that is hashed at a time
+SLICE_BYTES = 1 << 19  # text that is hashed at a time, in about 50 times its room
+PART_BYTES = 16 << 20  # text whose seeds a task holds at a time
 BUCKET_BYTES = 8 << 20  # text for each bucket of seeds
+PASSAGE_BYTES = 1 << 20  # text for each bucket of passages, which are sorted at every place
 NARROW_ROWS = 500_000  # row numbers with a few ranges each that are broadcast at most
 NO_ID = np.iinfo(np.int64).max
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive rows of about ``SLICE_BYTES``: first and end row, their text and the row starts in it."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+def _offsets(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+
+
+def _cut(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and end row of consecutive rows with at most ``size`` bytes of text; a longer row stands alone."""
     first = 0
-    while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
+    while first < len(offsets) - 1:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, end
         first = end
 
 
+def _by_parts(send: Callable[[pa.RecordBatch, int], Iterator[pa.RecordBatch]], buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Run ``send`` on parts of ``PART_BYTES``: a batch has a fixed number of rows, however long their texts are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in _cut(_offsets(batch["text"]), PART_BYTES):
+                yield from send(batch.slice(first, end - first), buckets)
+    return run
+
+
 def seeds(text: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     """The seeds of texts end to end: ``row``, ``hash``, and the first and last start of a string with that seed."""
     width = LENGTH - SEED + 1
@@ -72,13 +85,17 @@ def seeds(text: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
     return {"row": row, "hash": hashes[seed[begins]], "first": begins - starts[row], "last": ends - starts[row]}
 
 
-def _all_seeds(texts: pa.Array) -> dict[str, np.ndarray]:
-    parts = []
-    for first, _, text, starts in _slices(texts):
-        part = seeds(text, starts)
-        part["row"] = part["row"] + first
-        parts.append(part)
-    return {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+def _all_seeds(texts: pa.Array, chosen: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """The seeds of all texts, or those that ``chosen`` marks by their row and first start."""
+    offsets, data, parts = _offsets(texts), np.frombuffer(texts.buffers()[2] or b"", np.uint8), []
+    for begin, end in _cut(offsets, SLICE_BYTES):
+        part = seeds(data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin])
+        part["row"] += begin
+        if chosen:
+            taken = chosen(part["row"], part["first"])
+            part = {k: v[taken] for k, v in part.items()}
+        parts.append({k: v if k == "hash" else v.astype(np.int32) for k, v in part.items()})
+    return {k: np.concatenate([p.pop(k) for p in parts]) for k in ("row", "hash", "first", "last")}
 
 
 def _twice(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,32 +128,31 @@ def _joined(row: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.nd
     return row[new], first[new], last[np.r_[new[1:], len(row)][: len(new)] - 1]
 
 
-def _send_seeds(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Seeds by bucket.  What this batch shows to be shared is settled here; one row sends it on for other batches.
+def _send_seeds(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Seeds by bucket.  What this part shows to be shared is settled here; one row sends it on for other parts.
 
-    A seed that only one row has is sent with all its places, as another batch may have it too.
+    A seed that only one row has is sent with all its places, as another part may have it too.
     """
-    for batch in batches:
-        found, ids = _all_seeds(batch["text"]), batch["_row"].to_numpy()
-        order, several = _twice(found["hash"], found["row"])
-        once = np.r_[True, np.diff(found["hash"][order]) != 0][: len(order)]
-        here = np.sort(order[several])
-        ranges = _joined(*(found[k][here] for k in ("row", "first", "last")))
-        chosen = np.sort(order[~several | once])
-        single = tuple(found[k][chosen] for k in ("row", "first", "last"))
-        for settled, (row, first, last), hashes in ((True, ranges, None), (False, single, found["hash"][chosen])):
-            bucket = row % buckets if settled else (hashes % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            at = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            pieces = {i: by_bucket[a:b] for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b}
-            yield pa.record_batch({
-                "bucket": pa.array(list(pieces), pa.int64()), "settled": pa.array([settled] * len(pieces), pa.bool_()),
-                # The upper five bytes tell seeds of one bucket apart well enough to know where to look.
-                "hashes": pa.array([b"" if settled else _pack(hashes[p], 3) for p in pieces.values()], pa.binary()),
-                "rows": pa.array([_pack(ids[row[p]]) for p in pieces.values()], pa.binary()),
-                "firsts": pa.array([_pack(first[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
-                "sizes": pa.array([_pack((last - first)[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
-            })
+    found, ids = _all_seeds(batch["text"]), batch["_row"].to_numpy()
+    order, several = _twice(found["hash"], found["row"])
+    once = np.r_[True, np.diff(found["hash"][order]) != 0][: len(order)]
+    here = np.sort(order[several])
+    ranges = _joined(*(found[k][here] for k in ("row", "first", "last")))
+    chosen = np.sort(order[~several | once])
+    single = tuple(found[k][chosen] for k in ("row", "first", "last"))
+    for settled, (row, first, last), hashes in ((True, ranges, None), (False, single, found["hash"][chosen])):
+        bucket = row % buckets if settled else (hashes % np.uint64(buckets)).astype(np.int64)
+        by_bucket = np.argsort(bucket, kind="stable")
+        at = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+        pieces = {i: by_bucket[a:b] for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)) if a < b}
+        yield pa.record_batch({
+            "bucket": pa.array(list(pieces), pa.int64()), "settled": pa.array([settled] * len(pieces), pa.bool_()),
+            # The upper five bytes tell seeds of one bucket apart well enough to know where to look.
+            "hashes": pa.array([b"" if settled else _pack(hashes[p], 3) for p in pieces.values()], pa.binary()),
+            "rows": pa.array([_pack(ids[row[p]]) for p in pieces.values()], pa.binary()),
+            "firsts": pa.array([_pack(first[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
+            "sizes": pa.array([_pack((last - first)[p].astype(np.int32)) for p in pieces.values()], pa.binary()),
+        })
 
 
 def _shared_seeds(table: pa.Table) -> pa.Table:
@@ -161,43 +177,42 @@ def _merge(firsts: np.ndarray, lasts: np.ndarray) -> list[int]:
     return np.stack([firsts[new], reach[np.r_[new[1:] - 1, len(reach) - 1]]], 1).ravel()
 
 
-def _send_passages(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_passages(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     """The text around every shared seed, by bucket of the seed.
 
-    Where an earlier document of this batch has the same text around the seed, all its
+    Where an earlier document of this part has the same text around the seed, all its
     strings are repeats; only the seed's place is sent then.
     """
-    for batch in batches:
-        found, ids, rows = _all_seeds(batch["text"]), batch["_id"].to_numpy(), batch["_row"].to_numpy()
-        wide = np.int64(1) << 32
-        spans = batch["spans"]
-        edges = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy())) * wide + spans.flatten().to_numpy()
-        inside = np.searchsorted(edges, found["row"] * wide + found["first"], "right") % 2 == 1
-        row, hashes, first, last = (found[k][inside] for k in ("row", "hash", "first", "last"))
-        offsets = np.frombuffer(batch["text"].buffers()[1], np.int32)[batch["text"].offset :]
-        data = np.frombuffer(batch["text"].buffers()[2] or b"", np.uint8)
-        size = last - first + LENGTH
-        ends = np.cumsum(size)
-        taken = np.empty(int(size.sum()), np.uint8)
-        for some in range(0, len(row), 20_000):  # positions take eight times the room of the text
-            part = slice(some, some + 20_000)
-            begin, end = ends[part][0] - size[part][0], ends[part][-1]
-            taken[begin:end] = data[np.arange(begin, end) + np.repeat(offsets[row[part]] + first[part] - (ends - size)[part], size[part])]
-        texts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(taken)])
-        code = texts.dictionary_encode().indices.to_numpy()
-        earliest = np.full(int(code.max(initial=-1)) + 1, NO_ID)
-        np.minimum.at(earliest, code, ids[row])
-        settled = ids[row] > earliest[code]
-        ranges = _joined(row[settled], first[settled], last[settled])
-        others = row[~settled], first[~settled], last[~settled]
-        sent = texts.filter(pa.array(~settled))
-        for (owner, a, b), bucket, passage in (
-            (ranges, ranges[0] % buckets, pa.nulls(len(ranges[0]), pa.binary())),
-            (others, (hashes[~settled] % np.uint64(buckets)).astype(np.int64), sent),
-        ):
-            yield pa.record_batch({
-                "bucket": pa.array(bucket), "_row": pa.array(rows[owner]), "_id": pa.array(ids[owner]),
-                "first": pa.array(a.astype(np.int32)), "last": pa.array(b.astype(np.int32)), "passage": passage})
+    ids, rows = batch["_id"].to_numpy(), batch["_row"].to_numpy()
+    wide = np.int64(1) << 32
+    spans = batch["spans"]
+    edges = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy())) * wide + spans.flatten().to_numpy()
+    found = _all_seeds(batch["text"], lambda row, first: np.searchsorted(edges, row * wide + first, "right") % 2 == 1)
+    row, hashes, first, last = (found[k] for k in ("row", "hash", "first", "last"))
+    offsets = _offsets(batch["text"])
+    data = np.frombuffer(batch["text"].buffers()[2] or b"", np.uint8)
+    size = last - first + LENGTH
+    ends = np.cumsum(size)
+    taken = np.empty(int(size.sum()), np.uint8)
+    for some in range(0, len(row), 20_000):  # positions take eight times the room of the text
+        part = slice(some, some + 20_000)
+        begin, end = ends[part][0] - size[part][0], ends[part][-1]
+        taken[begin:end] = data[np.arange(begin, end) + np.repeat(offsets[row[part]] + first[part] - (ends - size)[part], size[part])]
+    texts = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(taken)])
+    code = texts.dictionary_encode().indices.to_numpy()
+    earliest = np.full(int(code.max(initial=-1)) + 1, NO_ID)
+    np.minimum.at(earliest, code, ids[row])
+    settled = ids[row] > earliest[code]
+    ranges = _joined(row[settled], first[settled], last[settled])
+    others = row[~settled], first[~settled], last[~settled]
+    sent = texts.filter(pa.array(~settled))
+    for (owner, a, b), bucket, passage in (
+        (ranges, ranges[0].astype(np.int64) % buckets, pa.nulls(len(ranges[0]), pa.binary())),
+        (others, (hashes[~settled] % np.uint64(buckets)).astype(np.int64), sent),
+    ):
+        yield pa.record_batch({
+            "bucket": pa.array(bucket), "_row": pa.array(rows[owner]), "_id": pa.array(ids[owner]),
+            "first": pa.array(a.astype(np.int32)), "last": pa.array(b.astype(np.int32)), "passage": passage})
 
 
 def _repeats(table: pa.Table) -> pa.Table:
@@ -247,7 +262,7 @@ def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     docs = with_row(docs.drop("cuts", "kept"))
     texts = docs.select("_row", F.coalesce(F.col(key).cast("bigint"), F.lit(int(NO_ID))).alias("_id"), F.coalesce(text, F.lit("")).alias("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
+    buckets, passage_buckets = (max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // size) for size in (BUCKET_BYTES, PASSAGE_BYTES))
 
     def merged(extra: int):
         """The union of ranges of starts, each ending ``extra`` bytes after its last start."""
@@ -260,10 +275,10 @@ def mark_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ranges = lambda found, extra: stored(found.groupBy("_row").agg(F.collect_list("first").alias("a"), F.collect_list("last").alias("b"))
                                          .select("_row", merged(extra)("a", "b").alias("spans")))
     sent = texts.select("_row", "text").mapInArrow(
-        lambda batches: _send_seeds(batches, buckets), "bucket bigint, settled boolean, hashes binary, rows binary, firsts binary, sizes binary")
+        _by_parts(_send_seeds, buckets), "bucket bigint, settled boolean, hashes binary, rows binary, firsts binary, sizes binary")
     shared = ranges(sent.groupBy("bucket").applyInArrow(_shared_seeds, "_row bigint, first int, last int"), 1)
     passages = texts.join(broadcast_if_small(shared, NARROW_ROWS), "_row").select("_row", "_id", "text", "spans").mapInArrow(
-        lambda batches: _send_passages(batches, buckets), "bucket bigint, _row bigint, _id bigint, first int, last int, passage binary")
+        _by_parts(_send_passages, passage_buckets), "bucket bigint, _row bigint, _id bigint, first int, last int, passage binary")
     cuts = ranges(passages.groupBy("bucket").applyInArrow(_repeats, "_row bigint, first int, last int"), LENGTH)
 
     @F.arrow_udf("binary")
